@@ -1,0 +1,16 @@
+from obslayers import jobs
+from obslayers.operators.refine import SILVER_OBSERVATIONS_SQL
+from obslayers.operators.snapshot import CONTINENT_SUMMARY_SQL, GOLD_LATEST_SQL
+from tests.oracle import assert_same_rows
+
+
+def test_silver_matches_reference_sql(spark, sf01):
+    assert_same_rows(jobs.build_silver_observations(spark, sf01), SILVER_OBSERVATIONS_SQL, sf01)
+
+
+def test_gold_latest_matches_reference_sql(spark, sf01):
+    assert_same_rows(jobs.build_gold_latest(spark, sf01), GOLD_LATEST_SQL, sf01)
+
+
+def test_summary_matches_reference_sql(spark, sf01):
+    assert_same_rows(jobs.build_gold_continent_summary(spark, sf01), CONTINENT_SUMMARY_SQL, sf01)
