@@ -35,6 +35,9 @@ def build_session(master: str = "local[*]", app_name: str = "obslayers",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # One machine lists a partitioned table faster itself than through a job.
+        conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -150,7 +150,8 @@ class BronzeTable:
         return self.read().schema
 
     def append(self, batch: DataFrame) -> int:
-        """Append one batch after checking it against the table's known fields."""
+        """Append one batch after checking it against the table's known fields;
+        returns the rows appended."""
         paths = self.paths()
         if paths:
             reject_type_conflicts(self.read().schema, batch.schema)
@@ -158,6 +159,38 @@ class BronzeTable:
         return write_counted(batch, path, "errorifexists")
 
 
+class LandingZone:
+    """The landing folder: documents ``file_name, modified_at, body``.
+
+    ``sources`` are existing document tables (Parquet); new documents are appended
+    as JSON Lines, one committed folder per extraction. Landing is never cleared.
+    """
+
+    SCHEMA = "file_name string, modified_at timestamp, body string"
+
+    def __init__(self, spark: SparkSession, append_root: str, sources: list[str] | None = None):
+        self.spark = spark
+        self.append_root = append_root
+        self.sources = list(sources or [])
+
+    def append(self, docs: DataFrame) -> int:
+        path = join_path(self.append_root, new_version_name())
+        return write_counted(docs.select("file_name", "modified_at", "body"), path,
+                             "errorifexists", fmt="json")
+
+    def read(self) -> DataFrame:
+        parts = [self.spark.read.schema(self.SCHEMA).parquet(p) for p in self.sources]
+        landed = committed_children(self.spark, self.append_root)
+        if landed:
+            parts.append(self.spark.read.schema(self.SCHEMA).json(landed))
+        if not parts:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+
 def _leaf_types(schema: T.StructType, prefix: str = "") -> dict[str, T.DataType]:
     out: dict[str, T.DataType] = {}
     for f in schema.fields:
