@@ -202,3 +202,36 @@ def extract_to_landing(fetch_log: DataFrame, places: DataFrame, run_date: str |
         F.col("requested_at").alias("modified_at"),
         tag_metadata(F.col("body"), F.col("city"), F.col("country"), F.col("continent"),
                      extracted).alias("document"))
+
+
+# Reference SQL (DuckDB) of the fetch-log queries, over ``fetch_log`` and ``places``.
+_OK_SQL = """(http_status = 200 AND error IS NULL AND body IS NOT NULL AND json_valid(body)
+  AND json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0)"""
+
+SUCCESSFUL_FETCHES_SQL = f"""
+SELECT DISTINCT fetch_id, run_date, city, body FROM fetch_log WHERE {_OK_SQL}
+"""
+
+FETCH_OUTCOMES_SQL = f"""
+SELECT run_date, count(*) AS attempted, count(*) FILTER (WHERE ok) AS succeeded,
+       count(*) - count(*) FILTER (WHERE ok) AS failed
+FROM (SELECT DISTINCT fetch_id, run_date, coalesce({_OK_SQL}, false) AS ok FROM fetch_log)
+GROUP BY run_date
+"""
+
+LOCATION_REGISTRY_SQL = """
+SELECT city, lat, lon, country, continent FROM places
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+"""
+
+EXTRACT_TO_LANDING_SQL = f"""
+SELECT f.fetch_id,
+       lower(f.city) || '_' || strftime((f.requested_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR,
+                                        '%Y%m%d_%H%M%S') || '.json' AS file_name,
+       f.city, p.country, p.continent,
+       strftime((f.requested_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S')
+         AS extracted_at,
+       json_extract_string(f.body, '$.current.time') AS weather_time,
+       TRY_CAST(json_extract(f.body, '$.current.temperature_2m') AS DOUBLE) AS temperature_2m
+FROM (SELECT DISTINCT * FROM fetch_log WHERE {_OK_SQL}) f JOIN places p ON f.city = p.city
+"""

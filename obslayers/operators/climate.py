@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from obslayers.functions.clock import hours_between
 from obslayers.operators.sequence import previous_in_series
+from obslayers.operators.snapshot import with_layers
 
 
 def _day() -> F.Column:
@@ -153,3 +154,92 @@ def forecast_verification(places: DataFrame, forecasts: DataFrame, silver: DataF
         F.count(F.lit(1)).alias("pairs"),
         F.avg(F.abs(err)).alias("mean_abs_error"),
         F.avg(err).alias("bias"))
+
+
+# Reference SQL (DuckDB) of the climate statistics, over ``bronze_readings``.
+DAILY_CITY_CLIMATE_SQL = with_layers("""
+SELECT city, weather_timestamp::DATE AS day, count(*) AS readings,
+       min(temperature_celsius) AS min_temperature, max(temperature_celsius) AS max_temperature,
+       avg(temperature_celsius) AS avg_temperature, max(wind_speed_kmh) AS max_wind,
+       sum(precipitation_mm::DOUBLE) AS total_precipitation
+FROM silver GROUP BY ALL
+""")
+
+CONTINENT_DAILY_TREND_SQL = with_layers("""
+SELECT continent, weather_timestamp::DATE AS day, count(DISTINCT city) AS cities,
+       count(*) AS readings, avg(temperature_celsius) AS avg_temperature
+FROM silver GROUP BY ALL
+""")
+
+MONTHLY_CLIMATE_ROLLUP_SQL = with_layers("""
+SELECT CASE grouping(continent, date_trunc('month', weather_timestamp)::DATE)
+            WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END::INTEGER AS level,
+       continent, date_trunc('month', weather_timestamp)::DATE AS month,
+       count(*) AS readings, avg(temperature_celsius) AS avg_temperature,
+       max(precipitation_mm) AS max_precipitation
+FROM silver GROUP BY ROLLUP (continent, date_trunc('month', weather_timestamp)::DATE)
+""")
+
+APPARENT_TEMPERATURE_GAP_SQL = with_layers("""
+SELECT continent, count(*) AS readings,
+       avg(apparent_temperature_celsius::DOUBLE - temperature_celsius::DOUBLE) AS mean_gap,
+       avg(abs(apparent_temperature_celsius::DOUBLE - temperature_celsius::DOUBLE)) AS mean_abs_gap
+FROM silver WHERE temperature_celsius IS NOT NULL AND apparent_temperature_celsius IS NOT NULL
+GROUP BY continent
+""")
+
+HUMIDITY_WIND_CORRELATION_SQL = with_layers("""
+SELECT continent, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND stddev_samp(relative_humidity_pct) > 0
+                 AND stddev_samp(wind_speed_kmh) > 0
+            THEN corr(relative_humidity_pct::DOUBLE, wind_speed_kmh::DOUBLE) END AS correlation
+FROM silver WHERE relative_humidity_pct IS NOT NULL AND wind_speed_kmh IS NOT NULL
+GROUP BY continent
+""")
+
+PRECIPITATION_FREQUENCY_SQL = with_layers("""
+SELECT city, count(precipitation_mm) AS readings, count(*) FILTER (WHERE precipitation_mm > 0) AS wet,
+       CASE WHEN count(precipitation_mm) > 0
+            THEN (count(*) FILTER (WHERE precipitation_mm > 0))::DOUBLE / count(precipitation_mm) END
+         AS wet_share
+FROM silver GROUP BY city
+""")
+
+TEMPERATURE_CHANGE_BETWEEN_READINGS_SQL = with_layers("""
+SELECT city, weather_timestamp,
+       lag(weather_timestamp) OVER w AS previous_timestamp,
+       temperature_celsius::DOUBLE - lag(temperature_celsius::DOUBLE) OVER w AS change,
+       (epoch_us(weather_timestamp) - epoch_us(lag(weather_timestamp) OVER w)) / 3600000000.0 AS hours
+FROM silver WINDOW w AS (PARTITION BY city ORDER BY weather_timestamp)
+""")
+
+CITY_TEMPERATURE_PERCENTILES_SQL = with_layers("""
+SELECT city, count(*) AS readings,
+       quantile_cont(temperature_celsius::DOUBLE, 0.5) AS p50,
+       quantile_cont(temperature_celsius::DOUBLE, 0.9) AS p90
+FROM silver GROUP BY city
+""")
+
+TEMPERATURE_ANOMALY_FLAGS_SQL = with_layers("""
+, finite AS (SELECT * FROM silver WHERE NOT isinf(temperature_celsius)),
+stats AS (SELECT city, count(*) AS n, avg(temperature_celsius::DOUBLE) AS m,
+                 stddev_samp(temperature_celsius::DOUBLE) AS sd FROM finite GROUP BY city)
+SELECT f.city, f.weather_timestamp, f.temperature_celsius,
+       (f.temperature_celsius::DOUBLE - s.m) / s.sd AS score
+FROM finite f JOIN stats s USING (city)
+WHERE s.n >= 2 AND s.sd > 0 AND abs(f.temperature_celsius::DOUBLE - s.m) > 3 * s.sd
+""".replace("\n, finite", "\nSELECT 1 WHERE false) , finite", 0))
+
+FORECAST_VERIFICATION_SQL = with_layers("""
+, leads AS (
+  SELECT p.city, i AS lead_day, TRY_CAST(f.daily.time[i + 1] AS DATE) AS day,
+         f.daily.temperature_2m_max[i + 1] AS high
+  FROM forecast_payloads f JOIN places p ON f.req_latitude = p.lat AND f.req_longitude = p.lon,
+       generate_series(1, 5) AS g(i)
+  WHERE i < len(f.daily.time) AND f.daily.temperature_2m_max[i + 1] IS NOT NULL),
+observed AS (SELECT city, weather_timestamp::DATE AS day, max(temperature_celsius)::DOUBLE AS obs
+             FROM silver GROUP BY ALL)
+SELECT lead_day::INTEGER AS lead_day, count(*) AS pairs, avg(abs(high - obs)) AS mean_abs_error,
+       avg(high - obs) AS bias
+FROM leads JOIN observed USING (city, day) GROUP BY lead_day
+""".replace("\n, leads", "\nSELECT 1 WHERE false) , leads", 0))

@@ -208,7 +208,9 @@ SELECT * EXCLUDE (rn) FROM (
     ORDER BY extracted_at DESC NULLS LAST, source_file DESC NULLS LAST, ingested_at ASC NULLS LAST,
              temperature_celsius ASC NULLS LAST, relative_humidity_pct ASC NULLS LAST,
              wind_speed_kmh ASC NULLS LAST, apparent_temperature_celsius ASC NULLS LAST,
-             precipitation_mm ASC NULLS LAST) AS rn
+             precipitation_mm ASC NULLS LAST, country DESC NULLS LAST,
+             continent DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST,
+             elevation DESC NULLS LAST) AS rn
   FROM valid)
 WHERE rn = 1
 """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from obslayers.functions.text import fixed_decimals
 from obslayers.operators.ordering import top_k, top_k_per_group, with_positions
+from obslayers.operators.snapshot import with_layers
 
 ALL = "All"
 
@@ -102,3 +103,71 @@ def top_k_per_continent(latest: DataFrame, k: int = 3) -> DataFrame:
     ranked = top_k_per_group(latest.select("continent", "city", "temperature_celsius"),
                              ["continent"], order, k)
     return ranked.select("continent", "position", "city", "temperature_celsius")
+
+
+def _fmt(x: str, decimals: int) -> str:
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE format('{{:.{decimals}f}}', {x}::DOUBLE) END"
+
+
+# Reference SQL (DuckDB) of the dashboard queries, over ``bronze_readings``.
+GLOBAL_KPIS_SQL = with_layers("""
+SELECT (SELECT count(*) FROM latest) AS cities_tracked,
+       (SELECT avg(temperature_celsius) FROM latest) AS global_avg_temperature,
+       (SELECT count(*) FROM summary) AS continents
+""")
+
+CONTINENT_OPTIONS_SQL = with_layers("""
+SELECT 1 AS position, 'All' AS option
+UNION ALL
+SELECT (1 + row_number() OVER (ORDER BY continent))::INTEGER, continent
+FROM (SELECT DISTINCT continent FROM latest WHERE continent IS NOT NULL)
+""")
+
+WARMEST_CONTINENTS_SQL = with_layers("""
+SELECT row_number() OVER (ORDER BY avg_temperature_celsius DESC NULLS LAST,
+                                   continent ASC NULLS LAST)::INTEGER AS position, *
+FROM summary
+""")
+
+CITY_TABLE_SQL = with_layers("""
+SELECT row_number() OVER (ORDER BY temperature_celsius DESC NULLS LAST, city)::INTEGER AS position,
+       city, country, continent, temperature_celsius, apparent_temperature_celsius,
+       relative_humidity_pct, precipitation_mm, wind_speed_kmh, weather_timestamp
+FROM latest
+""")
+
+MAP_POINTS_SQL = with_layers("""
+SELECT city, latitude::DOUBLE AS lat, longitude::DOUBLE AS lon FROM latest
+""")
+
+CONTINENT_SERIES_SQL = with_layers("""
+SELECT continent, 'avg_temperature_celsius' AS metric, avg_temperature_celsius AS value FROM summary
+UNION ALL
+SELECT continent, 'avg_wind_speed_kmh', avg_wind_speed_kmh FROM summary
+""")
+
+SUMMARY_REPORT_TEXT_SQL = with_layers(f"""
+SELECT continent, city_count,
+       {_fmt('avg_temperature_celsius', 1)} AS avg_temp,
+       {_fmt('max_temperature_celsius', 1)} AS max_temp,
+       {_fmt('min_temperature_celsius', 1)} AS min_temp,
+       {_fmt('avg_humidity_pct', 0)} AS avg_humidity,
+       {_fmt('avg_wind_speed_kmh', 1)} AS avg_wind
+FROM summary
+""")
+
+HOTTEST_CITIES_TOP_K_SQL = with_layers("""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY temperature_celsius DESC NULLS LAST, city)::INTEGER AS position,
+         city, continent, temperature_celsius, weather_timestamp FROM latest)
+WHERE position <= 10
+""")
+
+TOP_K_PER_CONTINENT_SQL = with_layers("""
+SELECT * FROM (
+  SELECT continent,
+         row_number() OVER (PARTITION BY continent
+                            ORDER BY temperature_celsius DESC NULLS LAST, city)::INTEGER AS position,
+         city, temperature_celsius FROM latest)
+WHERE position <= 3
+""")

@@ -74,3 +74,9 @@ SELECT continent, count(*) AS city_count, avg(temperature_celsius) AS avg_temper
 FROM latest GROUP BY continent)
 SELECT * FROM summary
 """)
+
+
+def with_layers(select: str) -> str:
+    """Reference SQL (DuckDB) with the views ``silver``, ``latest`` and ``summary``
+    defined over ``bronze_readings``, followed by ``select``."""
+    return CONTINENT_SUMMARY_SQL.replace("SELECT * FROM summary\n", select)
