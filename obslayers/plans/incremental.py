@@ -17,7 +17,8 @@ from obslayers.operators.refine import (dedupe_observations, drop_incomplete, ke
                                         survivor_rank, typed_observations)
 from obslayers.operators.snapshot import continent_summary
 from obslayers.schemas import SILVER_COLUMNS, SILVER_DDL
-from obslayers.sources.sinks import SnapshotTable, check_partition_keys, write_counted
+from obslayers.sources.sinks import (SnapshotTable, check_partition_keys, path_exists,
+                                     write_counted)
 from obslayers.sources.tables import scan_table
 
 
@@ -32,7 +33,8 @@ def merge_into_silver(spark: SparkSession, silver_path: str, batch_rows: DataFra
     Returns the rows written to the touched partitions. Merging the same rows again
     changes nothing.
     """
-    stored = scan_table(spark, silver_path, SILVER_DDL)
+    stored = (scan_table(spark, silver_path, SILVER_DDL) if path_exists(spark, silver_path)
+              else spark.createDataFrame([], SILVER_DDL))
     touched = batch_rows.select("city").distinct()
     affected = stored.join(touched, "city", "left_semi")
     merged = dedupe_observations(affected.unionByName(batch_rows.select(*SILVER_COLUMNS)))

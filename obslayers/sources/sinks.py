@@ -32,6 +32,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path`` (any Hadoop file system)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def committed_children(spark: SparkSession, root: str) -> list[str]:
     """Sub-folders of ``root`` that hold a commit marker, in name order."""
     fs, hroot = _fs(spark, root)
