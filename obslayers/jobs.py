@@ -460,3 +460,22 @@ def bulk_current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from obslayers.operators.forecast import bulk_current_conditions as cards
     t = Tables(spark, tables_dir)
     return cards(_attached(t), t.forecast_payloads)
+
+
+# --- Learned views -------------------------------------------------------------------------
+
+def place_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    from obslayers.operators.learn import place_clusters as clusters
+    t = Tables(spark, tables_dir)
+    return clusters(t.places, silver_of(t), k)
+
+
+def next_reading_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from obslayers.operators.learn import next_reading_temperature_model as model
+    return model(silver_of(Tables(spark, tables_dir)))
+
+
+def rain_occurrence_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from obslayers.operators.learn import rain_occurrence_classifier as classifier
+    t = Tables(spark, tables_dir)
+    return classifier(silver_of(t), t.places)

@@ -127,10 +127,15 @@ def fetch_current(locations: DataFrame, transport: Transport, partitions: int |
 
 
 def fetch_forecast(points: DataFrame, transport: Transport, days: int = 6,
-                   partitions: int | None = None, pause: float = 0.0) -> DataFrame:
-    """A ``days``-day forecast per row of ``points`` (``lat``, ``lon``); errors propagate."""
+                   partitions: int | None = None, pause: float = 0.0,
+                   on_error: str = "record") -> DataFrame:
+    """A ``days``-day forecast per row of ``points`` (``lat``, ``lon``).
+
+    By default a failed request is recorded in ``error``; ``on_error='raise'`` fails
+    the job instead, as a single interactive lookup would.
+    """
     return fetch_with_transport(points, transport, lambda a, b: forecast_request(a, b, days),
-                                "lat", "lon", partitions, pause, "raise")
+                                "lat", "lon", partitions, pause, on_error)
 
 
 def is_success(status: str = "http_status", error: str = "error", body: str = "body") -> F.Column:
