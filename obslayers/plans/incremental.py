@@ -40,7 +40,7 @@ def merge_into_silver(spark: SparkSession, silver_path: str, batch_rows: DataFra
     merged = dedupe_observations(affected.unionByName(batch_rows.select(*SILVER_COLUMNS)))
     staged = merged.checkpoint(eager=True)
     keyed = check_partition_keys(staged, ["city"])
-    obs_rows = write_counted(keyed.repartition("city"), silver_path, "overwrite", ["city"])
+    obs_rows = write_counted(keyed, silver_path, "overwrite", ["city"])
     return obs_rows
 
 

@@ -66,6 +66,10 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
     """Write ``df`` and return the number of rows written, counted during the write."""
     obs = Observation()
+    if partition_by:
+        # Cluster rows by the partition key so each key is written by few tasks (few
+        # files), while adaptive execution still splits a key too large for one task.
+        df = df.hint("rebalance", *partition_by)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode).format(fmt)
     if partition_by:
