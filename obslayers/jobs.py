@@ -17,14 +17,27 @@ from obslayers.plans.layers import Layers
 from obslayers.sources.tables import Tables
 
 
-def silver_of(tables: Tables) -> DataFrame:
-    """Silver rows computed from the stored bronze history (lazy, not written)."""
-    return refine.silver_observations(tables.bronze_readings)
+def silver_of(tables: Tables, reuse: bool = False) -> DataFrame:
+    """Silver rows computed from the stored bronze history.
 
+    Lazy by default. With ``reuse`` the rows are materialised once (a reliable
+    checkpoint in the shared folder), for jobs that read silver more than once;
+    deployments read the stored silver layer instead.
+    """
+    silver = refine.silver_observations(tables.bronze_readings)
+    return _materialise(silver) if reuse else silver
+
+
+def latest_of(tables: Tables, reuse: bool = False) -> DataFrame:
+    """Gold latest rows computed from the stored bronze history (see :func:`silver_of`)."""
+    latest = snapshot.gold_latest(silver_of(tables))
+    return _materialise(latest) if reuse else latest
 
-def latest_of(tables: Tables) -> DataFrame:
-    """Gold latest rows computed from the stored bronze history (lazy, not written)."""
-    return snapshot.gold_latest(silver_of(tables))
+
+def _materialise(df: DataFrame) -> DataFrame:
+    from obslayers.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def summary_of(tables: Tables) -> DataFrame:
@@ -183,7 +196,8 @@ def incremental_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 def global_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     from obslayers.operators.reports import global_kpis as kpis
     t = Tables(spark, tables_dir)
-    return kpis(latest_of(t), summary_of(t))
+    latest = latest_of(t, reuse=True)
+    return kpis(latest, snapshot.continent_summary(latest))
 
 
 def continent_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,8 +263,7 @@ def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFra
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from obslayers.operators.quality import data_quality_summary as dq
-    t = Tables(spark, tables_dir)
-    return dq(t.bronze_readings, silver_of(t))
+    return dq(Tables(spark, tables_dir).bronze_readings)
 
 
 def bronze_duplicate_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +274,8 @@ def bronze_duplicate_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_city_report(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     from obslayers.operators.quality import stale_city_report as stale
     t = Tables(spark, tables_dir)
-    return stale(latest_of(t), silver_of(t), days)
+    silver = silver_of(t, reuse=True)
+    return stale(snapshot.gold_latest(silver), silver, days)
 
 
 def registry_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,7 +303,7 @@ def late_ingests(spark: SparkSession, tables_dir: str, hours: float = 48.0) -> D
 
 def reading_gaps(spark: SparkSession, tables_dir: str, hours: float = 72.0) -> DataFrame:
     from obslayers.operators.quality import reading_gaps as gaps
-    return gaps(silver_of(Tables(spark, tables_dir)), hours)
+    return gaps(silver_of(Tables(spark, tables_dir), reuse=True), hours)
 
 
 def field_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,10 +313,10 @@ def field_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Climate statistics ----------------------------------------------------------------------
 
-def _silver_job(name: str):
+def _silver_job(name: str, reuse: bool = False):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         from obslayers.operators import climate
-        return getattr(climate, name)(silver_of(Tables(spark, tables_dir)))
+        return getattr(climate, name)(silver_of(Tables(spark, tables_dir), reuse))
     job.__name__ = name
     job.__doc__ = f"``{name}`` over the silver rows of the stored bronze history."
     return job
@@ -314,7 +328,7 @@ monthly_climate_rollup = _silver_job("monthly_climate_rollup")
 apparent_temperature_gap = _silver_job("apparent_temperature_gap")
 humidity_wind_correlation = _silver_job("humidity_wind_correlation")
 precipitation_frequency = _silver_job("precipitation_frequency")
-temperature_change_between_readings = _silver_job("temperature_change_between_readings")
+temperature_change_between_readings = _silver_job("temperature_change_between_readings", True)
 city_temperature_percentiles = _silver_job("city_temperature_percentiles")
 temperature_anomaly_flags = _silver_job("temperature_anomaly_flags")
 
@@ -472,7 +486,7 @@ def place_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFram
 
 def next_reading_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from obslayers.operators.learn import next_reading_temperature_model as model
-    return model(silver_of(Tables(spark, tables_dir)))
+    return model(silver_of(Tables(spark, tables_dir), reuse=True))
 
 
 def rain_occurrence_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

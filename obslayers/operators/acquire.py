@@ -9,6 +9,7 @@ lazy plan would otherwise call the service again on every action or task retry.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.parse
 import urllib.request
@@ -98,6 +99,16 @@ def _fetch_batches(transport: Transport, build: Callable[..., dict], pause: floa
     return run
 
 
+def _ship_by_value(transport: Transport) -> None:
+    """Serialise the request code and the transport's class with the task itself,
+    so executors need neither this package nor the transport's module installed."""
+    from pyspark import cloudpickle
+    for name in {__name__, type(transport).__module__}:
+        module = sys.modules.get(name)
+        if module is not None and name not in ("builtins", "__main__"):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def fetch_with_transport(targets: DataFrame, transport: Transport, build: Callable[..., dict],
                          lat_col: str = "lat", lon_col: str = "lon", partitions: int | None = None,
                          pause: float = 0.2, on_error: str = "record") -> DataFrame:
@@ -110,6 +121,7 @@ def fetch_with_transport(targets: DataFrame, transport: Transport, build: Callab
     checkpointed so that later reads never repeat a request.
     """
     checkpoint_root(targets.sparkSession)
+    _ship_by_value(transport)
     n = partitions or max(1, targets.sparkSession.sparkContext.defaultParallelism)
     schema = (targets.schema.simpleString()[len("struct<"):-1]
               + ",requested_at timestamp,body string,error string")

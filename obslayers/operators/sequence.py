@@ -18,19 +18,24 @@ from pyspark.sql.window import Window
 def previous_in_series(df: DataFrame, key: str, order: str, carry: list[str],
                        prefix: str = "prev_") -> DataFrame:
     """``df`` plus ``prev_<c>`` for each ``c`` in ``carry``: the value in the row of the
-    same ``key`` that comes just before in ``order`` (NULL for the first row)."""
+    same ``key`` that comes just before in ``order`` (NULL for the first row).
+
+    One shuffle by (key, day) feeds both the in-bucket ``lag`` and each bucket's last
+    row, so the input is computed once; only one small row per bucket is shuffled
+    again by key to find the previous bucket.
+    """
     bucket = "__bucket"
     b = df.withColumn(bucket, F.col(order).cast("date"))
     inner = Window.partitionBy(key, bucket).orderBy(order)
-    local = b.select("*", F.row_number().over(inner).alias("__rn"),
+    whole = Window.partitionBy(key, bucket)
+    last = F.max(F.struct(F.col(order).alias("__o"), *[F.col(c) for c in carry])).over(whole)
+    local = b.select("*", F.row_number().over(inner).alias("__rn"), last.alias("__last"),
                      *[F.lag(c).over(inner).alias(f"__lag_{c}") for c in carry])
-    last_of_bucket = b.groupBy(key, bucket).agg(
-        F.max(F.struct(F.col(order).alias("__o"), *[F.col(c) for c in carry])).alias("__last"))
     across = Window.partitionBy(key).orderBy(bucket)
-    before = last_of_bucket.select(key, bucket, F.lag("__last").over(across).alias("__before"))
-    joined = local.join(before, [key, bucket], "left")
-    out = joined
+    before = local.where(F.col("__rn") == 1).select(
+        key, bucket, F.lag("__last").over(across).alias("__before"))
+    out = local.join(before, [key, bucket], "left")
     for c in carry:
         out = out.withColumn(prefix + c, F.when(F.col("__rn") == 1, F.col(f"__before.{c}"))
                              .otherwise(F.col(f"__lag_{c}")))
-    return out.drop(bucket, "__rn", "__before", *[f"__lag_{c}" for c in carry])
+    return out.drop(bucket, "__rn", "__last", "__before", *[f"__lag_{c}" for c in carry])
