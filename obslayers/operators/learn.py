@@ -130,16 +130,22 @@ def rain_occurrence_classifier(silver: DataFrame, places: DataFrame,
     rows = rows.withColumn("held_out", held)
     raw = ["humidity", "temperature", "wind", "lat", "lon"]
     filled = [f"{c}_f" for c in raw]
-    pipeline = Pipeline(stages=[
+    prepare = Pipeline(stages=[
         Imputer(inputCols=raw, outputCols=filled, strategy="mean"),
         VectorAssembler(inputCols=filled, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="wet", predictionCol="predicted",
-                           probabilityCol="prob", maxIter=50),
-    ])
-    model = pipeline.fit(rows.where(~F.col("held_out")))
-    scored = model.transform(rows).withColumn(
-        "probability", vector_to_array("prob")[1]).checkpoint(eager=True)
+    ]).fit(rows.where(~F.col("held_out")))
+    features = prepare.transform(rows)
+    model = LogisticRegression(featuresCol="features", labelCol="wet", maxIter=50).fit(
+        features.where(~F.col("held_out")))
+    # Score with the fitted weights as a column expression: a handful of numbers,
+    # evaluated in the JVM with no per-row model call.
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
+    margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+                         F.lit(float(model.intercept)), lambda acc, v: acc + v)
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    scored = features.withColumn("probability", probability).withColumn(
+        "predicted", (F.col("probability") > F.lit(0.5)).cast("int")).checkpoint(eager=True)
     auc = BinaryClassificationEvaluator(labelCol="wet", rawPredictionCol="probability").evaluate(
         scored.where(F.col("held_out")))
     return scored.select("city", "weather_timestamp", "wet", "probability",

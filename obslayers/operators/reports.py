@@ -89,6 +89,12 @@ def summary_report_text(summary: DataFrame) -> DataFrame:
     )
 
 
+def format_metrics(df: DataFrame, decimals: dict[str, int]) -> DataFrame:
+    """Replace each named numeric column by its display text with that many decimals."""
+    return df.select(*[fixed_decimals(F.col(c), decimals[c]).alias(c) if c in decimals
+                       else F.col(c) for c in df.columns])
+
+
 def hottest_cities_top_k(latest: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` hottest cities by latest reading; ties by city."""
     order = [F.col("temperature_celsius").desc_nulls_last(), F.col("city").asc()]

@@ -33,10 +33,16 @@ def merge_into_silver(spark: SparkSession, silver_path: str, batch_rows: DataFra
     Returns the rows written to the touched partitions. Merging the same rows again
     changes nothing.
     """
+    staged_rows = batch_rows.select(*SILVER_COLUMNS).checkpoint(eager=True)
+    # The touched cities are partition values (bounded by the registry, not by the
+    # data); filtering on them as literals prunes the scan to those partitions.
+    touched = [r["city"] for r in staged_rows.select("city").distinct().collect()]
+    if not touched:
+        return 0
     stored = (scan_table(spark, silver_path, SILVER_DDL) if path_exists(spark, silver_path)
               else spark.createDataFrame([], SILVER_DDL))
-    touched = batch_rows.select("city").distinct()
-    affected = stored.join(touched, "city", "left_semi")
+    affected = stored.where(F.col("city").isin(touched))
+    batch_rows = staged_rows
     merged = dedupe_observations(affected.unionByName(batch_rows.select(*SILVER_COLUMNS)))
     staged = merged.checkpoint(eager=True)
     keyed = check_partition_keys(staged, ["city"])

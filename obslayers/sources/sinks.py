@@ -245,3 +245,10 @@ def merge_struct_types(base: T.StructType, extra: T.StructType) -> T.StructType:
     names = set(base.fieldNames())
     fields.extend(f for f in extra.fields if f.name not in names)
     return T.StructType(fields)
+
+
+def append_evolving(df: DataFrame, path: str) -> int:
+    """Append a batch to the append-only table at ``path``, accepting new top-level and
+    nested fields (older rows read NULL there) and rejecting a changed type of a known
+    field before writing. Duplicates are kept. Returns the rows appended."""
+    return BronzeTable(df.sparkSession, path).append(df)
