@@ -1,0 +1 @@
+"""End-to-end flows over stored layers: refreshes, upserts and the dashboard page."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of ingestion and the gold tables."""
