@@ -228,7 +228,7 @@ SELECT f.city, f.weather_timestamp, f.temperature_celsius,
        (f.temperature_celsius::DOUBLE - s.m) / s.sd AS score
 FROM finite f JOIN stats s USING (city)
 WHERE s.n >= 2 AND s.sd > 0 AND abs(f.temperature_celsius::DOUBLE - s.m) > 3 * s.sd
-""".replace("\n, finite", "\nSELECT 1 WHERE false) , finite", 0))
+""")
 
 FORECAST_VERIFICATION_SQL = with_layers("""
 , leads AS (
@@ -242,4 +242,4 @@ observed AS (SELECT city, weather_timestamp::DATE AS day, max(temperature_celsiu
 SELECT lead_day::INTEGER AS lead_day, count(*) AS pairs, avg(abs(high - obs)) AS mean_abs_error,
        avg(high - obs) AS bias
 FROM leads JOIN observed USING (city, day) GROUP BY lead_day
-""".replace("\n, leads", "\nSELECT 1 WHERE false) , leads", 0))
+""")

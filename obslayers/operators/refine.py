@@ -38,8 +38,6 @@ FIELD_SOURCES = {
 FLOAT_COLUMNS = ["latitude", "longitude", "elevation", "temperature_celsius",
                  "apparent_temperature_celsius", "precipitation_mm", "wind_speed_kmh"]
 
-REQUIRED = ("city", "weather_timestamp", "temperature_celsius")
-
 # Rejection reasons, in the order they are tested.
 REASONS = ("corrupt", "no_city", "bad_time", "no_temperature")
 

@@ -17,9 +17,7 @@ def latest_per_city(silver: DataFrame, key: str = "city",
     aggregation reduces every city to one row per map partition before the
     shuffle, so a city holding a large share of the history does not skew it.
     """
-    columns = [c for c in silver.columns]
-    rank = [F.col(order).alias("k1")]
-    return keep_winner(silver, [key], rank, columns)
+    return keep_winner(silver, [key], [F.col(order).alias("k1")], list(silver.columns))
 
 
 def resolve_column(df: DataFrame, candidates: list[str]) -> str:

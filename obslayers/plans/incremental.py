@@ -10,6 +10,8 @@ the stored snapshot alone, without rescanning history.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,16 +52,16 @@ def merge_into_silver(spark: SparkSession, silver_path: str, batch_rows: DataFra
     return obs_rows
 
 
+@contextmanager
 def dynamic_overwrite(spark: SparkSession):
-    """Context setting: overwrite only the partitions present in the written data."""
-    class _Ctx:
-        def __enter__(self):
-            self.old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-        def __exit__(self, *exc):
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
-    return _Ctx()
+    """Within the block, an overwrite replaces only the partitions present in the data."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
 
 
 def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> int:
