@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from obslayers.functions.clock import hours_between
 from obslayers.operators.sequence import previous_in_series
+from obslayers.operators.sizing import broadcast_if_small
 from obslayers.operators.snapshot import with_layers
 
 
@@ -125,7 +126,7 @@ def temperature_anomaly_flags(silver: DataFrame, z: float = 3.0) -> DataFrame:
     stats = finite.groupBy("city").agg(F.count(F.lit(1)).alias("n"),
                                        F.avg(temp.cast("double")).alias("mean"),
                                        F.stddev_samp(temp.cast("double")).alias("sd"))
-    stats = stats.where((F.col("n") >= 2) & (F.col("sd") > 0))
+    stats = broadcast_if_small(stats.where((F.col("n") >= 2) & (F.col("sd") > 0)))
     scored = finite.join(stats, "city").withColumn(
         "score", (temp.cast("double") - F.col("mean")) / F.col("sd"))
     return (scored.where(F.abs(temp.cast("double") - F.col("mean")) > F.lit(z) * F.col("sd"))
