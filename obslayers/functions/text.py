@@ -30,21 +30,35 @@ def fixed_decimals(value: Column, decimals: int) -> Column:
             .otherwise(text))
 
 
+def _expand_exponent(text: Column) -> Column:
+    """``d.dddE±x`` (the JVM's shortest form for large and tiny values) as plain digits."""
+    negative = text.startswith("-")
+    body = F.regexp_replace(text, "^-", "")
+    mantissa = F.substring_index(body, "E", 1)
+    exponent = F.substring_index(body, "E", -1).cast("int")
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    n = F.length(digits)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - n), F.lit(".0"))
+    split = F.concat(F.substring(digits, F.lit(1), exponent + 1), F.lit("."),
+                     F.substring(digits, exponent + 2, n))
+    plain = (F.when(exponent < 0, small).when(exponent + 1 >= n, whole).otherwise(split))
+    return F.when(negative, F.concat(F.lit("-"), plain)).otherwise(plain)
+
+
 def shortest_decimal(value: Column) -> Column:
     """The shortest decimal text that reads back to the same double, e.g. ``21.0``, ``-3.5``.
 
-    Values written in scientific notation by the JVM are expanded to plain digits.
+    Values the JVM writes in scientific notation are expanded to plain digits.
     """
     as_double = value.cast("double")
     text = as_double.cast("string")
-    plain = F.when(text.contains("E"),
-                   F.regexp_replace(F.format_number(as_double.cast("decimal(38,18)"), 18), r",|0+$", ""))
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     return (F.when(as_double.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(as_double), F.lit("nan"))
             .when(as_double == F.lit(float("inf")), F.lit("inf"))
             .when(as_double == F.lit(float("-inf")), F.lit("-inf"))
-            .when(text.contains("E"), plain)
+            .when(text.contains("E"), _expand_exponent(text))
             .otherwise(text))
 
 
