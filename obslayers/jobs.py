@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslayers.operators import refine, snapshot
+from obslayers.operators import (acquire, approx, climate, forecast, learn, places, quality,
+                                 refine, reports, snapshot)
+from obslayers.plans import dashboard, incremental, refresh
 from obslayers.plans.layers import Layers
-from obslayers.sources.tables import Tables
+from obslayers.schemas import SILVER_DDL
+from obslayers.session import checkpoint_root, fresh_folder
+from obslayers.sources.sinks import LandingZone, overwrite_partitioned, write_counted
+from obslayers.sources.tables import Tables, scan_table
 
 
 def silver_of(tables: Tables, reuse: bool = False) -> DataFrame:
@@ -35,7 +40,6 @@ def latest_of(tables: Tables, reuse: bool = False) -> DataFrame:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    from obslayers.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -81,24 +85,19 @@ def continent_summary_preview(spark: SparkSession, tables_dir: str) -> DataFrame
 def location_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetchable registry places; places without usable coordinates are
     written to a quarantine table under the shared folder."""
-    from obslayers.operators.acquire import location_registry as registry
-    from obslayers.session import fresh_folder
-    from obslayers.sources.sinks import write_counted
-    valid, rejected = registry(Tables(spark, tables_dir).places)
+    valid, rejected = acquire.location_registry(Tables(spark, tables_dir).places)
     write_counted(rejected, fresh_folder(spark, "registry-quarantine"))
     return valid
 
 
 def successful_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded fetches with a usable payload, one row per fetch id."""
-    from obslayers.operators.acquire import successful_fetches as ok
-    return ok(Tables(spark, tables_dir).fetch_log)
+    return acquire.successful_fetches(Tables(spark, tables_dir).fetch_log)
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per daily run: places attempted, succeeded and failed."""
-    from obslayers.operators.acquire import fetch_outcomes as outcomes
-    return outcomes(Tables(spark, tables_dir).fetch_log)
+    return acquire.fetch_outcomes(Tables(spark, tables_dir).fetch_log)
 
 
 def extract_to_landing(spark: SparkSession, tables_dir: str, run_date: str | None = None
@@ -108,11 +107,8 @@ def extract_to_landing(spark: SparkSession, tables_dir: str, run_date: str | Non
     The documents are appended to a landing folder under the shared folder; the
     result lists what was landed.
     """
-    from obslayers.operators.acquire import extract_to_landing as extract
-    from obslayers.session import fresh_folder
-    from obslayers.sources.sinks import LandingZone
     t = Tables(spark, tables_dir)
-    extracted = extract(t.fetch_log, t.places, run_date).checkpoint(eager=True)
+    extracted = acquire.extract_to_landing(t.fetch_log, t.places, run_date).checkpoint(eager=True)
     landing = LandingZone(spark, fresh_folder(spark, "landing"))
     landing.append(extracted.select("file_name", "modified_at", F.col("document").alias("body")))
     return extracted.select("fetch_id", "file_name", "city", "country", "continent",
@@ -123,53 +119,41 @@ def extract_to_landing(spark: SparkSession, tables_dir: str, run_date: str | Non
 
 def ingest_landing_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every landing document, append the batch to bronze and report its rows."""
-    from obslayers.plans.refresh import batch_report, ingest_landing_to_bronze as ingest
     t = Tables(spark, tables_dir)
-    batch, _ = ingest(_lake(spark, tables_dir), t.landing_docs)
-    return batch_report(batch)
+    batch, _ = refresh.ingest_landing_to_bronze(_lake(spark, tables_dir), t.landing_docs)
+    return refresh.batch_report(batch)
 
 
 def refresh_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One refresh over the landing documents: rows written per layer."""
-    from obslayers.plans.refresh import refresh_layers as refresh
-    return refresh(_lake(spark, tables_dir), Tables(spark, tables_dir).landing_docs)
+    return refresh.refresh_layers(_lake(spark, tables_dir), Tables(spark, tables_dir).landing_docs)
 
 
 def daily_refresh_run(spark: SparkSession, tables_dir: str, run_date: str | None = None
                       ) -> DataFrame:
     """The scheduled run for ``run_date`` (default: the newest run date in the log)."""
-    from obslayers.plans.refresh import daily_refresh_run as daily
-    from obslayers.session import fresh_folder
-    from obslayers.sources.sinks import LandingZone
     t = Tables(spark, tables_dir)
     if run_date is None:
         newest = t.fetch_log.agg(F.max("run_date")).first()[0]
         run_date = str(newest)
     landing = LandingZone(spark, fresh_folder(spark, "landing"), [t.path("landing_docs")])
-    return daily(_lake(spark, tables_dir), landing, t.fetch_log, t.places, run_date)
+    return refresh.daily_refresh_run(_lake(spark, tables_dir), landing, t.fetch_log, t.places, run_date)
 
 
 def restart_refresh_after_stop(spark: SparkSession, tables_dir: str,
                                stop_after: str = "silver") -> DataFrame:
     """A refresh stopped after ``stop_after`` and run again; the summary afterwards."""
-    from obslayers.plans.refresh import restart_after_stop
-    return restart_after_stop(_lake(spark, tables_dir), Tables(spark, tables_dir).landing_docs,
+    return refresh.restart_after_stop(_lake(spark, tables_dir), Tables(spark, tables_dir).landing_docs,
                               stop_after)
 
 
 def incremental_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver built from bronze, then the landing batch merged in by key."""
-    from obslayers.plans.incremental import upsert_silver
-    from obslayers.plans.refresh import ingest_batch
-    from obslayers.session import fresh_folder
-    from obslayers.sources.sinks import overwrite_partitioned
-    from obslayers.sources.tables import scan_table
-    from obslayers.schemas import SILVER_DDL
     t = Tables(spark, tables_dir)
     path = fresh_folder(spark, "silver")
     overwrite_partitioned(silver_of(t), path, "city")
-    batch = ingest_batch(t.landing_docs, t.bronze_readings.schema).checkpoint(eager=True)
-    upsert_silver(spark, path, batch.drop("file_name"))
+    batch = refresh.ingest_batch(t.landing_docs, t.bronze_readings.schema).checkpoint(eager=True)
+    incremental.upsert_silver(spark, path, batch.drop("file_name"))
     return scan_table(spark, path, SILVER_DDL).select(
         "city", "weather_timestamp", "temperature_celsius", "extracted_at", "ingested_at",
         "source_file")
@@ -178,14 +162,12 @@ def incremental_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 def incremental_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold latest built from bronze, then updated from the landing batch's silver
     rows; the continent summary is refreshed afterwards."""
-    from obslayers.plans.incremental import batch_silver_rows, refresh_summary, upsert_latest
-    from obslayers.plans.refresh import ingest_batch
     t = Tables(spark, tables_dir)
     lake = _lake(spark, tables_dir)
     lake.gold_latest.publish(latest_of(t))
-    batch = ingest_batch(t.landing_docs, t.bronze_readings.schema).checkpoint(eager=True)
-    upsert_latest(lake.gold_latest, batch_silver_rows(batch.drop("file_name")))
-    refresh_summary(lake.gold_latest, lake.gold_summary)
+    batch = refresh.ingest_batch(t.landing_docs, t.bronze_readings.schema).checkpoint(eager=True)
+    incremental.upsert_latest(lake.gold_latest, incremental.batch_silver_rows(batch.drop("file_name")))
+    incremental.refresh_summary(lake.gold_latest, lake.gold_summary)
     return lake.gold_latest.read().select(
         "city", "weather_timestamp", "temperature_celsius", "continent", "extracted_at",
         "source_file")
@@ -194,199 +176,192 @@ def incremental_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- Dashboard -----------------------------------------------------------------------------
 
 def global_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.reports import global_kpis as kpis
     t = Tables(spark, tables_dir)
     latest = latest_of(t, reuse=True)
-    return kpis(latest, snapshot.continent_summary(latest))
+    return reports.global_kpis(latest, snapshot.continent_summary(latest))
 
 
 def continent_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.reports import continent_options as options
-    return options(latest_of(Tables(spark, tables_dir)))
+    return reports.continent_options(latest_of(Tables(spark, tables_dir)))
 
 
 def warmest_continents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.reports import warmest_continents as warmest
-    return warmest(summary_of(Tables(spark, tables_dir)))
+    return reports.warmest_continents(summary_of(Tables(spark, tables_dir)))
 
 
 def city_table(spark: SparkSession, tables_dir: str, continent: str = "All") -> DataFrame:
-    from obslayers.operators.reports import city_table as table
-    return table(latest_of(Tables(spark, tables_dir)), continent)
+    return reports.city_table(latest_of(Tables(spark, tables_dir)), continent)
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.reports import map_points as points
-    return points(latest_of(Tables(spark, tables_dir)))
+    return reports.map_points(latest_of(Tables(spark, tables_dir)))
 
 
 def continent_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.reports import continent_series as series
-    return series(summary_of(Tables(spark, tables_dir)))
+    return reports.continent_series(summary_of(Tables(spark, tables_dir)))
 
 
 def summary_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.reports import summary_report_text as text
-    return text(summary_of(Tables(spark, tables_dir)))
+    return reports.summary_report_text(summary_of(Tables(spark, tables_dir)))
 
 
 def hottest_cities_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    from obslayers.operators.reports import hottest_cities_top_k as hottest
-    return hottest(latest_of(Tables(spark, tables_dir)), k)
+    return reports.hottest_cities_top_k(latest_of(Tables(spark, tables_dir)), k)
 
 
 def top_k_per_continent(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    from obslayers.operators.reports import top_k_per_continent as top
-    return top(latest_of(Tables(spark, tables_dir)), k)
+    return reports.top_k_per_continent(latest_of(Tables(spark, tables_dir)), k)
 
 
 def dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dashboard section from stored gold tables, as one long table of sections."""
-    from obslayers.plans.dashboard import dashboard_page as page
     lake = _lake(spark, tables_dir)
     lake.rebuild_all()
-    return page(lake.read_latest(), lake.read_summary())
+    return dashboard.dashboard_page(lake.read_latest(), lake.read_summary())
 
 
 # --- Data quality ----------------------------------------------------------------------------
 
 def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows that silver rejects, written to a quarantine table and returned."""
-    from obslayers.operators.quality import quarantine_invalid_readings as quarantine
-    from obslayers.session import fresh_folder
-    from obslayers.sources.sinks import write_counted
     path = fresh_folder(spark, "quarantine")
-    write_counted(quarantine(Tables(spark, tables_dir).bronze_readings), path)
+    write_counted(quality.quarantine_invalid_readings(Tables(spark, tables_dir).bronze_readings), path)
     return spark.read.schema("source_file string, ingested_at timestamp, reason string, "
                              "raw_time string").parquet(path)
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.quality import data_quality_summary as dq
-    return dq(Tables(spark, tables_dir).bronze_readings)
+    return quality.data_quality_summary(Tables(spark, tables_dir).bronze_readings)
 
 
 def bronze_duplicate_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.quality import bronze_duplicate_ingests as dups
-    return dups(Tables(spark, tables_dir).bronze_readings)
+    return quality.bronze_duplicate_ingests(Tables(spark, tables_dir).bronze_readings)
 
 
 def stale_city_report(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
-    from obslayers.operators.quality import stale_city_report as stale
     t = Tables(spark, tables_dir)
     silver = silver_of(t, reuse=True)
-    return stale(snapshot.gold_latest(silver), silver, days)
+    return quality.stale_city_report(snapshot.gold_latest(silver), silver, days)
 
 
 def registry_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.quality import registry_coverage_gaps as gaps
     t = Tables(spark, tables_dir)
-    return gaps(t.places, silver_of(t))
+    return quality.registry_coverage_gaps(t.places, silver_of(t))
 
 
 def unregistered_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.quality import unregistered_cities as unknown
     t = Tables(spark, tables_dir)
-    return unknown(t.places, silver_of(t))
+    return quality.unregistered_cities(t.places, silver_of(t))
 
 
 def coordinate_drift(spark: SparkSession, tables_dir: str, limit_km: float = 10.0) -> DataFrame:
-    from obslayers.operators.quality import coordinate_drift as drift
     t = Tables(spark, tables_dir)
-    return drift(t.places, latest_of(t), limit_km)
+    return quality.coordinate_drift(t.places, latest_of(t), limit_km)
 
 
 def late_ingests(spark: SparkSession, tables_dir: str, hours: float = 48.0) -> DataFrame:
-    from obslayers.operators.quality import late_ingests as late
-    return late(Tables(spark, tables_dir).bronze_readings, hours)
+    return quality.late_ingests(Tables(spark, tables_dir).bronze_readings, hours)
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str, hours: float = 72.0) -> DataFrame:
-    from obslayers.operators.quality import reading_gaps as gaps
-    return gaps(silver_of(Tables(spark, tables_dir), reuse=True), hours)
+    return quality.reading_gaps(silver_of(Tables(spark, tables_dir), reuse=True), hours)
 
 
 def field_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.quality import field_null_rates as rates
-    return rates(Tables(spark, tables_dir).bronze_readings)
+    return quality.field_null_rates(Tables(spark, tables_dir).bronze_readings)
 
 
 # --- Climate statistics ----------------------------------------------------------------------
 
-def _silver_job(name: str, reuse: bool = False):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        from obslayers.operators import climate
-        return getattr(climate, name)(silver_of(Tables(spark, tables_dir), reuse))
-    job.__name__ = name
-    job.__doc__ = f"``{name}`` over the silver rows of the stored bronze history."
-    return job
+def daily_city_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and local day: readings and temperature, wind and precipitation statistics."""
+    return climate.daily_city_climate(silver_of(Tables(spark, tables_dir)))
 
 
-daily_city_climate = _silver_job("daily_city_climate")
-continent_daily_trend = _silver_job("continent_daily_trend")
-monthly_climate_rollup = _silver_job("monthly_climate_rollup")
-apparent_temperature_gap = _silver_job("apparent_temperature_gap")
-humidity_wind_correlation = _silver_job("humidity_wind_correlation")
-precipitation_frequency = _silver_job("precipitation_frequency")
-temperature_change_between_readings = _silver_job("temperature_change_between_readings", True)
-city_temperature_percentiles = _silver_job("city_temperature_percentiles")
-temperature_anomaly_flags = _silver_job("temperature_anomaly_flags")
+def continent_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per continent and day: reporting cities, readings and mean temperature."""
+    return climate.continent_daily_trend(silver_of(Tables(spark, tables_dir)))
+
+
+def monthly_climate_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, mean temperature and peak precipitation per continent and month, with subtotals."""
+    return climate.monthly_climate_rollup(silver_of(Tables(spark, tables_dir)))
+
+
+def apparent_temperature_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per continent: mean and mean absolute gap between felt and measured temperature."""
+    return climate.apparent_temperature_gap(silver_of(Tables(spark, tables_dir)))
+
+
+def humidity_wind_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per continent: Pearson correlation of humidity and wind speed."""
+    return climate.humidity_wind_correlation(silver_of(Tables(spark, tables_dir)))
+
+
+def precipitation_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: share of valid readings with precipitation."""
+    return climate.precipitation_frequency(silver_of(Tables(spark, tables_dir)))
+
+
+def temperature_change_between_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with the change since the city's previous reading."""
+    return climate.temperature_change_between_readings(silver_of(Tables(spark, tables_dir), reuse=True))
+
+
+def city_temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: exact median and 90th percentile of temperature."""
+    return climate.city_temperature_percentiles(silver_of(Tables(spark, tables_dir)))
+
+
+def temperature_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from their city's usual temperature."""
+    return climate.temperature_anomaly_flags(silver_of(Tables(spark, tables_dir)))
 
 
 def forecast_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.climate import forecast_verification as verify
     t = Tables(spark, tables_dir)
-    return verify(t.places, t.forecast_payloads, silver_of(t))
+    return climate.forecast_verification(t.places, t.forecast_payloads, silver_of(t))
 
 
 def approx_distinct_cities_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.approx import approx_distinct_cities_by_continent as approx
-    return approx(silver_of(Tables(spark, tables_dir)))
+    return approx.approx_distinct_cities_by_continent(silver_of(Tables(spark, tables_dir)))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.approx import approx_temperature_quantiles as approx
-    return approx(silver_of(Tables(spark, tables_dir)))
+    return approx.approx_temperature_quantiles(silver_of(Tables(spark, tables_dir)))
 
 
 def approx_top_reporting_cities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    from obslayers.operators.approx import approx_top_reporting_cities as approx
-    return approx(silver_of(Tables(spark, tables_dir)), k)
+    return approx.approx_top_reporting_cities(silver_of(Tables(spark, tables_dir)), k)
 
 
 def sampled_continent_summary(spark: SparkSession, tables_dir: str,
                               fraction: float = 0.1) -> DataFrame:
-    from obslayers.operators.approx import sampled_continent_summary as sampled
-    return sampled(Tables(spark, tables_dir).bronze_readings, fraction)
+    return approx.sampled_continent_summary(Tables(spark, tables_dir).bronze_readings, fraction)
 
 
 # --- Place search and forecasts --------------------------------------------------------------
 
 def search_places(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    from obslayers.operators.places import search_places as search
     t = Tables(spark, tables_dir)
-    return search(t.place_searches, t.gazetteer, k)
+    return places.search_places(t.place_searches, t.gazetteer, k)
 
 
 def _matches(t: Tables) -> DataFrame:
-    from obslayers.operators.places import search_places as search
-    return search(t.place_searches, t.gazetteer)
+    return places.search_places(t.place_searches, t.gazetteer)
 
 
 def _chosen(t: Tables) -> DataFrame:
-    from obslayers.operators.places import choose_match as choose
-    return choose(t.place_searches, _matches(t))
+    return places.choose_match(t.place_searches, _matches(t))
 
 
 def _attached(t: Tables) -> DataFrame:
-    from obslayers.operators.places import attach_forecast as attach
-    return attach(_chosen(t), t.forecast_payloads)
+    return places.attach_forecast(_chosen(t), t.forecast_payloads)
 
 
 def unmatched_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.places import unmatched_searches as unmatched
     t = Tables(spark, tables_dir)
-    return unmatched(t.place_searches, _matches(t))
+    return places.unmatched_searches(t.place_searches, _matches(t))
 
 
 def choose_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,8 +369,7 @@ def choose_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def place_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.places import place_labels as labels
-    return labels(_matches(Tables(spark, tables_dir)))
+    return places.place_labels(_matches(Tables(spark, tables_dir)))
 
 
 def attach_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,93 +377,75 @@ def attach_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_popularity_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    from obslayers.operators.places import search_popularity_top_k as popular
-    return popular(Tables(spark, tables_dir).place_searches, k)
+    return places.search_popularity_top_k(Tables(spark, tables_dir).place_searches, k)
 
 
 def search_outcome_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.places import search_outcome_funnel as funnel
     t = Tables(spark, tables_dir)
     matches = _matches(t)
-    from obslayers.operators.places import choose_match as choose
-    return funnel(t.place_searches, matches, choose(t.place_searches, matches))
+    return places.search_outcome_funnel(t.place_searches, matches, places.choose_match(t.place_searches, matches))
 
 
 def gazetteer_duplicate_groups(spark: SparkSession, tables_dir: str,
                                limit_km: float = 5.0) -> DataFrame:
-    from obslayers.operators.places import gazetteer_duplicate_groups as groups
-    return groups(Tables(spark, tables_dir).gazetteer, limit_km)
+    return places.gazetteer_duplicate_groups(Tables(spark, tables_dir).gazetteer, limit_km)
 
 
 def decode_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import decode_conditions as decode
     t = Tables(spark, tables_dir)
-    return decode(t.forecast_payloads, t.weather_codes)
+    return forecast.decode_conditions(t.forecast_payloads, t.weather_codes)
 
 
 def current_conditions_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import current_conditions_text as text
-    return text(Tables(spark, tables_dir).forecast_payloads)
+    return forecast.current_conditions_text(Tables(spark, tables_dir).forecast_payloads)
 
 
 def local_time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import local_time_labels as labels
-    return labels(Tables(spark, tables_dir).forecast_payloads)
+    return forecast.local_time_labels(Tables(spark, tables_dir).forecast_payloads)
 
 
 def sun_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import sun_times as sun
-    return sun(Tables(spark, tables_dir).forecast_payloads)
+    return forecast.sun_times(Tables(spark, tables_dir).forecast_payloads)
 
 
 def forecast_days(spark: SparkSession, tables_dir: str, days: int = 5) -> DataFrame:
-    from obslayers.operators.forecast import forecast_days as unroll
-    return unroll(Tables(spark, tables_dir).forecast_payloads, days)
+    return forecast.forecast_days(Tables(spark, tables_dir).forecast_payloads, days)
 
 
 def forecast_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import forecast_days as unroll, forecast_text as text
-    return text(unroll(Tables(spark, tables_dir).forecast_payloads))
+    return forecast.forecast_text(forecast.forecast_days(Tables(spark, tables_dir).forecast_payloads))
 
 
 def weather_code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import decode_conditions as decode
-    from obslayers.operators.forecast import weather_code_frequency as frequency
     t = Tables(spark, tables_dir)
-    return frequency(decode(t.forecast_payloads, t.weather_codes))
+    return forecast.weather_code_frequency(forecast.decode_conditions(t.forecast_payloads, t.weather_codes))
 
 
 def daylight_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import daylight_minutes as daylight
-    return daylight(Tables(spark, tables_dir).forecast_payloads)
+    return forecast.daylight_minutes(Tables(spark, tables_dir).forecast_payloads)
 
 
 def bulk_place_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import bulk_place_forecast as outlook
     t = Tables(spark, tables_dir)
-    return outlook(_attached(t), t.forecast_payloads, t.weather_codes)
+    return forecast.bulk_place_forecast(_attached(t), t.forecast_payloads, t.weather_codes)
 
 
 def bulk_current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.forecast import bulk_current_conditions as cards
     t = Tables(spark, tables_dir)
-    return cards(_attached(t), t.forecast_payloads)
+    return forecast.bulk_current_conditions(_attached(t), t.forecast_payloads)
 
 
 # --- Learned views -------------------------------------------------------------------------
 
 def place_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
-    from obslayers.operators.learn import place_clusters as clusters
     t = Tables(spark, tables_dir)
-    return clusters(t.places, silver_of(t), k)
+    return learn.place_clusters(t.places, silver_of(t), k)
 
 
 def next_reading_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.learn import next_reading_temperature_model as model
-    return model(silver_of(Tables(spark, tables_dir), reuse=True))
+    return learn.next_reading_temperature_model(silver_of(Tables(spark, tables_dir), reuse=True))
 
 
 def rain_occurrence_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from obslayers.operators.learn import rain_occurrence_classifier as classifier
     t = Tables(spark, tables_dir)
-    return classifier(silver_of(t), t.places)
+    return learn.rain_occurrence_classifier(silver_of(t), t.places)
