@@ -449,3 +449,16 @@ def next_reading_temperature_model(spark: SparkSession, tables_dir: str) -> Data
 def rain_occurrence_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return learn.rain_occurrence_classifier(silver_of(t), t.places)
+
+
+# --- Further climate views ------------------------------------------------------------------
+
+def heat_streaks(spark: SparkSession, tables_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Per city, the longest run of consecutive days reaching ``threshold`` degrees."""
+    return climate.heat_streaks(silver_of(Tables(spark, tables_dir)), threshold)
+
+
+def continent_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per continent and lead day, mean forecast high and low of registry cities."""
+    t = Tables(spark, tables_dir)
+    return climate.continent_outlook(t.places, t.forecast_payloads)

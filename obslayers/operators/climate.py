@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from obslayers.functions.clock import hours_between
 from obslayers.operators.sequence import previous_in_series
@@ -244,3 +245,64 @@ SELECT lead_day::INTEGER AS lead_day, count(*) AS pairs, avg(abs(high - obs)) AS
        avg(high - obs) AS bias
 FROM leads JOIN observed USING (city, day) GROUP BY lead_day
 """)
+
+
+def heat_streaks(silver: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """Per city, the longest run of consecutive local days whose highest reading is at
+    least ``threshold``: its first and last day and length (earliest run on ties).
+
+    Days are first reduced to one row per city and day; consecutive hot days share
+    ``day - row_number`` (gaps and islands), so each run is one aggregation group.
+    """
+    daily = silver.groupBy("city", _day().alias("day")).agg(
+        F.max("temperature_celsius").alias("high"))
+    hot = daily.where(F.col("high") >= F.lit(threshold))
+    w = Window.partitionBy("city").orderBy("day")
+    islands = hot.withColumn("island", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
+    runs = islands.groupBy("city", "island").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"))
+    best = runs.groupBy("city").agg(
+        F.max(F.struct(F.col("days"), F.negative(F.datediff(F.col("first_day"), F.lit("1970-01-01"))),
+                       F.col("first_day"), F.col("last_day"))).alias("b"))
+    return best.select("city", F.col("b.first_day").alias("first_day"),
+                       F.col("b.last_day").alias("last_day"), F.col("b.days").alias("days"))
+
+
+def continent_outlook(places: DataFrame, forecasts: DataFrame, days: int = 5) -> DataFrame:
+    """Per continent and lead day 1..``days``: registry cities with a forecast, and the
+    mean forecast high and low, from each city's newest forecast (requested at the
+    city's registry coordinates)."""
+    newest = forecasts.groupBy("req_latitude", "req_longitude").agg(
+        F.max(F.struct("fetched_at", "forecast_id", "daily")).alias("f")).select(
+        "req_latitude", "req_longitude", F.col("f.daily").alias("daily"))
+    owned = places.select("city", "continent", "lat", "lon").join(
+        newest, (F.col("lat") == F.col("req_latitude")) & (F.col("lon") == F.col("req_longitude")))
+    n = F.coalesce(F.size(F.col("daily.time")), F.lit(0))
+    last = F.least(F.lit(days), n - 1)
+    idx = F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))).alias("lead_day")
+    leads = owned.select("city", "continent", "daily", idx).select(
+        "city", "continent", F.col("lead_day").cast("int").alias("lead_day"),
+        F.get(F.col("daily.temperature_2m_max"), F.col("lead_day")).alias("high"),
+        F.get(F.col("daily.temperature_2m_min"), F.col("lead_day")).alias("low"))
+    return leads.groupBy("continent", "lead_day").agg(
+        F.count_distinct("city").alias("cities"),
+        F.avg("high").alias("mean_high"), F.avg("low").alias("mean_low"))
+
+
+CONTINENT_OUTLOOK_SQL = """
+WITH newest AS (
+  SELECT req_latitude, req_longitude, daily FROM (
+    SELECT *, row_number() OVER (PARTITION BY req_latitude, req_longitude
+                                 ORDER BY fetched_at DESC, forecast_id DESC) AS rn
+    FROM forecast_payloads) WHERE rn = 1),
+leads AS (
+  SELECT p.city, p.continent, i::INTEGER AS lead_day, n.daily.temperature_2m_max[i + 1] AS high,
+         n.daily.temperature_2m_min[i + 1] AS low
+  FROM places p JOIN newest n ON p.lat = n.req_latitude AND p.lon = n.req_longitude,
+       generate_series(1, 5) AS g(i)
+  WHERE i < coalesce(len(n.daily.time), 0))
+SELECT continent, lead_day, count(DISTINCT city) AS cities, avg(high) AS mean_high,
+       avg(low) AS mean_low
+FROM leads GROUP BY continent, lead_day
+"""
