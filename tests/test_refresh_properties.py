@@ -101,3 +101,19 @@ def test_daily_run_counts_add_up(spark, sf001):
     assert steps["landed"] == steps["succeeded"]
     assert list(steps) == ["attempted", "succeeded", "failed", "landed", "bronze_batch", "silver",
                            "gold_latest", "gold_summary"]
+
+
+def test_full_sample_equals_the_summary(tables):
+    from obslayers.operators.approx import sampled_continent_summary
+    sampled = sampled_continent_summary(tables.bronze_readings, fraction=1.0).drop("sample_fraction")
+    full = continent_summary(gold_latest(silver_observations(tables.bronze_readings)))
+    assert rows(sampled) == rows(full)
+
+
+def test_outcomes_sum_to_bronze_rows(tables):
+    from obslayers.operators.quality import data_quality_summary, quarantine_invalid_readings
+    outcomes = {r["outcome"]: r["rows"] for r in data_quality_summary(tables.bronze_readings).collect()}
+    assert sum(outcomes.values()) == tables.bronze_readings.count()
+    assert outcomes["kept"] == silver_observations(tables.bronze_readings).count()
+    rejected = quarantine_invalid_readings(tables.bronze_readings).count()
+    assert rejected == sum(v for k, v in outcomes.items() if k not in ("kept", "duplicate"))
