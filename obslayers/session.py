@@ -48,20 +48,23 @@ def build_session(master: str = "local[*]", app_name: str = "obslayers",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh temporary folder, which is
-    then recorded in the session so every later call agrees. A cluster session
-    without the setting is an error: executors could not see a local folder.
+    A local session without the setting gets a fresh temporary folder as its
+    checkpoint folder, which later calls find again. A cluster session without the
+    setting is an error: executors could not see a local folder.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="obslayers-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="obslayers-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

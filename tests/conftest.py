@@ -1,18 +1,15 @@
 import os
-import tempfile
 
 import pytest
 
-from obslayers.session import build_session
+from obslayers.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="obslayers-test-")
-    session = build_session("local[*]", "obslayers-tests", 8, extra)
+    session = build_session("local[*]", "obslayers-tests", 8)
     session.sparkContext.setLogLevel("ERROR")
+    checkpoint_root(session)  # a local folder only when the session names none
     yield session
     session.stop()
 
