@@ -112,8 +112,9 @@ def next_reading_temperature_model(silver: DataFrame, test_fraction: float = 0.2
 def rain_occurrence_classifier(silver: DataFrame, places: DataFrame,
                                test_fraction: float = 0.2) -> DataFrame:
     """Whether a reading records precipitation, from humidity, temperature, wind and
-    the place's coordinates; logistic regression fitted on a hashed 80 % of cities'
-    readings and applied to every reading with a known outcome.
+    the place's coordinates; logistic regression fitted on about 80 % of the readings
+    (chosen by a hash of city and time, so the split is stable) and applied to every
+    reading with a known outcome.
 
     Returns every scored reading with ``wet``, ``probability``, ``predicted``, the
     ``held_out`` flag and the held-out area under the ROC curve ``auc``.
