@@ -32,39 +32,47 @@ def fixed_decimals(value: Column, decimals: int) -> Column:
 
 def _expand_exponent(text: Column) -> Column:
     """``d.dddE±x`` (the JVM's shortest form for large and tiny values) as plain digits."""
-    negative = text.startswith("-")
-    body = F.regexp_replace(text, "^-", "")
-    mantissa = F.substring_index(body, "E", 1)
-    exponent = F.substring_index(body, "E", -1).cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
+    sign = F.regexp_extract(text, "^(-?)", 1)
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.|0+$", "")
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
     n = F.length(digits)
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - n), F.lit(".0"))
-    split = F.concat(F.substring(digits, F.lit(1), exponent + 1), F.lit("."),
-                     F.substring(digits, exponent + 2, n))
-    plain = (F.when(exponent < 0, small).when(exponent + 1 >= n, whole).otherwise(split))
-    return F.when(negative, F.concat(F.lit("-"), plain)).otherwise(plain)
+    plain = (F.when(exponent < 0, F.concat(F.lit("0."), F.lpad(digits, n - exponent - 1, "0")))
+             .when(exponent + 1 >= n, F.concat(F.rpad(digits, exponent + 1, "0"), F.lit(".0")))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), exponent + 1), F.lit("."),
+                                 F.substring(digits, exponent + 2, n))))
+    return F.concat(sign, plain)
+
+
+def decimal_text(text: Column) -> Column:
+    """Display form of a double's JVM text (``cast(x as string)``): plain digits for
+    exponent notation, ``nan`` and ``inf`` for the special values."""
+    return (F.when(text.isNull(), F.lit(None).cast("string"))
+            .when(text == F.lit("NaN"), F.lit("nan"))
+            .when(text == F.lit("Infinity"), F.lit("inf"))
+            .when(text == F.lit("-Infinity"), F.lit("-inf"))
+            .when(text.contains("E"), _expand_exponent(text))
+            .otherwise(text))
 
 
 def shortest_decimal(value: Column) -> Column:
     """The shortest decimal text that reads back to the same double, e.g. ``21.0``, ``-3.5``.
 
-    Values the JVM writes in scientific notation are expanded to plain digits.
+    Values the JVM writes in exponent notation are expanded to plain digits. To keep
+    generated code small over many columns, project ``cast(x as string)`` first and
+    apply :func:`decimal_text` to that column.
     """
-    as_double = value.cast("double")
-    text = as_double.cast("string")
-    return (F.when(as_double.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(as_double), F.lit("nan"))
-            .when(as_double == F.lit(float("inf")), F.lit("inf"))
-            .when(as_double == F.lit(float("-inf")), F.lit("-inf"))
-            .when(text.contains("E"), _expand_exponent(text))
-            .otherwise(text))
+    return decimal_text(value.cast("double").cast("string"))
 
 
 def whole_or_shortest(value: Column) -> Column:
     """Like :func:`shortest_decimal`, without the ``.0`` when the value is whole."""
-    return F.regexp_replace(shortest_decimal(value), r"\.0$", "")
+    return drop_point_zero(shortest_decimal(value))
+
+
+def drop_point_zero(text: Column) -> Column:
+    """``62.0`` as ``62``; other texts unchanged."""
+    return F.regexp_replace(text, r"\.0$", "")
 
 
 def with_unit(text: Column, unit: str) -> Column:
