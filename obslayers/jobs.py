@@ -137,14 +137,15 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str, run_date: str | None
         newest = t.fetch_log.agg(F.max("run_date")).first()[0]
         run_date = str(newest)
     landing = LandingZone(spark, fresh_folder(spark, "landing"), [t.path("landing_docs")])
-    return refresh.daily_refresh_run(_lake(spark, tables_dir), landing, t.fetch_log, t.places, run_date)
+    return refresh.daily_refresh_run(_lake(spark, tables_dir), landing, t.fetch_log, t.places,
+                                     run_date)
 
 
 def restart_refresh_after_stop(spark: SparkSession, tables_dir: str,
                                stop_after: str = "silver") -> DataFrame:
     """A refresh stopped after ``stop_after`` and run again; the summary afterwards."""
-    return refresh.restart_after_stop(_lake(spark, tables_dir), Tables(spark, tables_dir).landing_docs,
-                              stop_after)
+    docs = Tables(spark, tables_dir).landing_docs
+    return refresh.restart_after_stop(_lake(spark, tables_dir), docs, stop_after)
 
 
 def incremental_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +167,8 @@ def incremental_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     lake = _lake(spark, tables_dir)
     lake.gold_latest.publish(latest_of(t))
     batch = refresh.ingest_batch(t.landing_docs, t.bronze_readings.schema).checkpoint(eager=True)
-    incremental.upsert_latest(lake.gold_latest, incremental.batch_silver_rows(batch.drop("file_name")))
+    new_rows = incremental.batch_silver_rows(batch.drop("file_name"))
+    incremental.upsert_latest(lake.gold_latest, new_rows)
     incremental.refresh_summary(lake.gold_latest, lake.gold_summary)
     return lake.gold_latest.read().select(
         "city", "weather_timestamp", "temperature_celsius", "continent", "extracted_at",
@@ -225,7 +227,8 @@ def dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows that silver rejects, written to a quarantine table and returned."""
     path = fresh_folder(spark, "quarantine")
-    write_counted(quality.quarantine_invalid_readings(Tables(spark, tables_dir).bronze_readings), path)
+    rejected = quality.quarantine_invalid_readings(Tables(spark, tables_dir).bronze_readings)
+    write_counted(rejected, path)
     return spark.read.schema("source_file string, ingested_at timestamp, reason string, "
                              "raw_time string").parquet(path)
 
@@ -305,7 +308,8 @@ def precipitation_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temperature_change_between_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading with the change since the city's previous reading."""
-    return climate.temperature_change_between_readings(silver_of(Tables(spark, tables_dir), reuse=True))
+    silver = silver_of(Tables(spark, tables_dir), reuse=True)
+    return climate.temperature_change_between_readings(silver)
 
 
 def city_temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +387,8 @@ def search_popularity_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -
 def search_outcome_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     matches = _matches(t)
-    return places.search_outcome_funnel(t.place_searches, matches, places.choose_match(t.place_searches, matches))
+    chosen = places.choose_match(t.place_searches, matches)
+    return places.search_outcome_funnel(t.place_searches, matches, chosen)
 
 
 def gazetteer_duplicate_groups(spark: SparkSession, tables_dir: str,
@@ -413,12 +418,14 @@ def forecast_days(spark: SparkSession, tables_dir: str, days: int = 5) -> DataFr
 
 
 def forecast_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.forecast_text(forecast.forecast_days(Tables(spark, tables_dir).forecast_payloads))
+    days = forecast.forecast_days(Tables(spark, tables_dir).forecast_payloads)
+    return forecast.forecast_text(days)
 
 
 def weather_code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return forecast.weather_code_frequency(forecast.decode_conditions(t.forecast_payloads, t.weather_codes))
+    decoded = forecast.decode_conditions(t.forecast_payloads, t.weather_codes)
+    return forecast.weather_code_frequency(decoded)
 
 
 def daylight_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
