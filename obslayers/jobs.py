@@ -178,40 +178,49 @@ def incremental_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- Dashboard -----------------------------------------------------------------------------
 
 def global_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities tracked, global mean temperature over cities, and continent summary rows."""
     t = Tables(spark, tables_dir)
     latest = latest_of(t, reuse=True)
     return reports.global_kpis(latest, snapshot.continent_summary(latest))
 
 
 def continent_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continent filter's choices: 'All', then each continent in code-point order."""
     return reports.continent_options(latest_of(Tables(spark, tables_dir)))
 
 
 def warmest_continents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continent summary, warmest first, with display positions."""
     return reports.warmest_continents(summary_of(Tables(spark, tables_dir)))
 
 
 def city_table(spark: SparkSession, tables_dir: str, continent: str = "All") -> DataFrame:
+    """Latest reading of every city in a continent (or all), hottest first."""
     return reports.city_table(latest_of(Tables(spark, tables_dir)), continent)
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every city's latest coordinates as doubles for the map."""
     return reports.map_points(latest_of(Tables(spark, tables_dir)))
 
 
 def continent_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature and mean wind per continent as long chart rows."""
     return reports.continent_series(summary_of(Tables(spark, tables_dir)))
 
 
 def summary_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continent summary as display text."""
     return reports.summary_report_text(summary_of(Tables(spark, tables_dir)))
 
 
 def hottest_cities_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k hottest cities by latest reading."""
     return reports.hottest_cities_top_k(latest_of(Tables(spark, tables_dir)), k)
 
 
 def top_k_per_continent(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k warmest cities of each continent by latest reading."""
     return reports.top_k_per_continent(latest_of(Tables(spark, tables_dir)), k)
 
 
@@ -234,43 +243,52 @@ def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows per validation outcome, duplicates and kept rows."""
     return quality.data_quality_summary(Tables(spark, tables_dir).bronze_readings)
 
 
 def bronze_duplicate_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files ingested more than once, with how often and when."""
     return quality.bronze_duplicate_ingests(Tables(spark, tables_dir).bronze_readings)
 
 
 def stale_city_report(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Cities whose latest reading was extracted long before the newest extraction."""
     t = Tables(spark, tables_dir)
     silver = silver_of(t, reuse=True)
     return quality.stale_city_report(snapshot.gold_latest(silver), silver, days)
 
 
 def registry_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry cities without any valid reading."""
     t = Tables(spark, tables_dir)
     return quality.registry_coverage_gaps(t.places, silver_of(t))
 
 
 def unregistered_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities with valid readings that the registry lacks."""
     t = Tables(spark, tables_dir)
     return quality.unregistered_cities(t.places, silver_of(t))
 
 
 def coordinate_drift(spark: SparkSession, tables_dir: str, limit_km: float = 10.0) -> DataFrame:
+    """Cities whose latest reading lies far from the registry's coordinates."""
     t = Tables(spark, tables_dir)
     return quality.coordinate_drift(t.places, latest_of(t), limit_km)
 
 
 def late_ingests(spark: SparkSession, tables_dir: str, hours: float = 48.0) -> DataFrame:
+    """Landing files first ingested long after their extraction."""
     return quality.late_ingests(Tables(spark, tables_dir).bronze_readings, hours)
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str, hours: float = 72.0) -> DataFrame:
+    """Periods in which a city sent no valid reading for too long."""
     return quality.reading_gaps(silver_of(Tables(spark, tables_dir), reuse=True), hours)
 
 
 def field_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each payload field is missing in bronze."""
     return quality.field_null_rates(Tables(spark, tables_dir).bronze_readings)
 
 
@@ -323,30 +341,36 @@ def temperature_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def forecast_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast highs against observed highs, by lead day."""
     t = Tables(spark, tables_dir)
     return climate.forecast_verification(t.places, t.forecast_payloads, silver_of(t))
 
 
 def approx_distinct_cities_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reporting cities per continent."""
     return approx.approx_distinct_cities_by_continent(silver_of(Tables(spark, tables_dir)))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of temperature per continent."""
     return approx.approx_temperature_quantiles(silver_of(Tables(spark, tables_dir)))
 
 
 def approx_top_reporting_cities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The cities with the most valid readings."""
     return approx.approx_top_reporting_cities(silver_of(Tables(spark, tables_dir)), k)
 
 
 def sampled_continent_summary(spark: SparkSession, tables_dir: str,
                               fraction: float = 0.1) -> DataFrame:
+    """The continent summary estimated from a sample of the history."""
     return approx.sampled_continent_summary(Tables(spark, tables_dir).bronze_readings, fraction)
 
 
 # --- Place search and forecasts --------------------------------------------------------------
 
 def search_places(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """At most k ranked gazetteer places per search."""
     t = Tables(spark, tables_dir)
     return places.search_places(t.place_searches, t.gazetteer, k)
 
@@ -364,27 +388,33 @@ def _attached(t: Tables) -> DataFrame:
 
 
 def unmatched_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-empty searches that matched no place."""
     t = Tables(spark, tables_dir)
     return places.unmatched_searches(t.place_searches, _matches(t))
 
 
 def choose_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One place per search: the only match, else the chosen rank."""
     return _chosen(Tables(spark, tables_dir))
 
 
 def place_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display label of every offered match."""
     return places.place_labels(_matches(Tables(spark, tables_dir)))
 
 
 def attach_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast payload requested for each chosen place."""
     return _attached(Tables(spark, tables_dir)).select("query_id", "place_id", "forecast_id")
 
 
 def search_popularity_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent search texts."""
     return places.search_popularity_top_k(Tables(spark, tables_dir).place_searches, k)
 
 
 def search_outcome_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches counted by what happened to them."""
     t = Tables(spark, tables_dir)
     matches = _matches(t)
     chosen = places.choose_match(t.place_searches, matches)
@@ -393,51 +423,62 @@ def search_outcome_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gazetteer_duplicate_groups(spark: SparkSession, tables_dir: str,
                                limit_km: float = 5.0) -> DataFrame:
+    """Groups of gazetteer places with one name chained within a distance."""
     return places.gazetteer_duplicate_groups(Tables(spark, tables_dir).gazetteer, limit_km)
 
 
 def decode_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Icon and label of every daily weather code."""
     t = Tables(spark, tables_dir)
     return forecast.decode_conditions(t.forecast_payloads, t.weather_codes)
 
 
 def current_conditions_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current readings of every payload as display text."""
     return forecast.current_conditions_text(Tables(spark, tables_dir).forecast_payloads)
 
 
 def local_time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable labels of every payload's local time."""
     return forecast.local_time_labels(Tables(spark, tables_dir).forecast_payloads)
 
 
 def sun_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's sunrise and sunset clock times of every payload."""
     return forecast.sun_times(Tables(spark, tables_dir).forecast_payloads)
 
 
 def forecast_days(spark: SparkSession, tables_dir: str, days: int = 5) -> DataFrame:
+    """Every forecast unrolled into its coming days."""
     return forecast.forecast_days(Tables(spark, tables_dir).forecast_payloads, days)
 
 
 def forecast_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-degree high and low text of every forecast day."""
     days = forecast.forecast_days(Tables(spark, tables_dir).forecast_payloads)
     return forecast.forecast_text(days)
 
 
 def weather_code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each condition label is forecast."""
     t = Tables(spark, tables_dir)
     decoded = forecast.decode_conditions(t.forecast_payloads, t.weather_codes)
     return forecast.weather_code_frequency(decoded)
 
 
 def daylight_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daylight length of every forecast day."""
     return forecast.daylight_minutes(Tables(spark, tables_dir).forecast_payloads)
 
 
 def bulk_place_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every answered search with its place's five-day outlook."""
     t = Tables(spark, tables_dir)
     return forecast.bulk_place_forecast(_attached(t), t.forecast_payloads, t.weather_codes)
 
 
 def bulk_current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every answered search with its place's current-conditions card."""
     t = Tables(spark, tables_dir)
     return forecast.bulk_current_conditions(_attached(t), t.forecast_payloads)
 
@@ -445,15 +486,18 @@ def bulk_current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Learned views -------------------------------------------------------------------------
 
 def place_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    """Registry places clustered into climate regions."""
     t = Tables(spark, tables_dir)
     return learn.place_clusters(t.places, silver_of(t), k)
 
 
 def next_reading_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-temperature model scored on held-out readings."""
     return learn.next_reading_temperature_model(silver_of(Tables(spark, tables_dir), reuse=True))
 
 
 def rain_occurrence_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rain classifier scored on every reading."""
     t = Tables(spark, tables_dir)
     return learn.rain_occurrence_classifier(silver_of(t), t.places)
 
