@@ -29,7 +29,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     pinned = df.orderBy(*order).checkpoint(eager=True)
     counts = pinned.groupBy(F.spark_partition_id().alias("pid")).count().collect()
     by_pid = {row["pid"]: row["count"] for row in counts}
-    n_parts = pinned.rdd.getNumPartitions()
+    n_parts = max(by_pid) + 1 if by_pid else 0
     offsets, running = [], start
     for pid in range(n_parts):
         offsets.append(running)

@@ -38,6 +38,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling code created earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def committed_children(spark: SparkSession, root: str) -> list[str]:
     """Sub-folders of ``root`` that hold a commit marker, in name order."""
     fs, hroot = _fs(spark, root)
