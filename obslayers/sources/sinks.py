@@ -89,14 +89,14 @@ def check_partition_keys(df: DataFrame, by: list[str]) -> DataFrame:
     """Fail a partitioned write whose key is the empty string.
 
     An empty partition value would be stored as the default partition and read back
-    as NULL, silently changing the key.
+    as NULL, silently changing the key. The check is a filter (``assert_true`` is
+    NULL when it holds), so the optimizer cannot prune it away.
     """
     bad = F.lit(False)
     for key in by:
         if isinstance(df.schema[key].dataType, T.StringType):
-            bad = bad | (F.col(key) == F.lit(""))
-    return df.withColumn("__key_ok", F.assert_true(~bad, "empty-string partition key")
-                         ).drop("__key_ok")
+            bad = bad | F.coalesce(F.col(key) == F.lit(""), F.lit(False))
+    return df.where(F.assert_true(~bad, "empty-string partition key").isNull())
 
 
 class SnapshotTable:
