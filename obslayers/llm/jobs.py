@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslayers.llm import exact, mixing, packing, rules, surrogates, token_files, tokens
+from obslayers.llm import exact, mixing, packing, rules, similarity, surrogates, token_files, tokens
 from obslayers.session import fresh_folder
 from obslayers.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_folder(spark, "token-files")
     token_files.write_token_files(docs, path, tokens.read_model(_tokenizer()), END_ID)
     return token_files.read_token_files(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group of texts it is linked with by near duplicates."""
+    return similarity.near_duplicates(read_table(spark, tables_dir, "documents"))
