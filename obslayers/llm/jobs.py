@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslayers.llm import exact, mixing, packing, rules, similarity, surrogates, token_files, tokens
+from obslayers.llm import (classifier, exact, language, lines, mixing, packing, rules, similarity,
+                           surrogates, token_files, tokens)
 from obslayers.session import fresh_folder
 from obslayers.sources.tables import read_table
 
 SURROGATE_KEY = "obslayers"
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+MIN_QUALITY = 0.3
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
+    """The tokenizer file, in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
@@ -56,17 +59,47 @@ def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents and their places in training sequences of 4096 tokens."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return packing.pack_documents(docs, tokens.read_model(_tokenizer()), END_ID, with_ids=False)
+    return packing.pack_documents(docs, tokens.read_model(tokenizer_path()), END_ID, with_ids=False)
 
 
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of all documents, written to compact files and read back."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     path = fresh_folder(spark, "token-files")
-    token_files.write_token_files(docs, path, tokens.read_model(_tokenizer()), END_ID)
+    token_files.write_token_files(docs, path, tokens.read_model(tokenizer_path()), END_ID)
     return token_files.read_token_files(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the group of texts it is linked with by near duplicates."""
     return similarity.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def trained_quality_model(spark: SparkSession, tables_dir: str) -> classifier.QualityModel:
+    """Fit the quality model on labelled documents, leaving out every fifth by a hash of its id."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    return classifier.fit_quality_model(docs.join(labels.where(~_held_out()), "doc_id"))
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = classifier.with_quality(docs, trained_quality_model(spark, tables_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of every web page without the lines that its site repeats."""
+    return lines.drop_boilerplate(read_table(spark, tables_dir, "pages"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page from its text, markup, address and host."""
+    languages, likelihoods = language.fit_languages(read_table(spark, tables_dir, "documents"))
+    return language.identify_languages(read_table(spark, tables_dir, "pages"), languages, likelihoods)
