@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from obslayers.llm.columns import body
 
-MAX_RATIO = 0.2
+MAX_RATIO = 0.05
 MIN_PAGES = 5
 _HIDDEN = r"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->"
 _BREAK = (r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|"
