@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact shapes of the two payload clocks.
-MINUTE_CLOCK = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
-SECOND_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+MINUTE_CLOCK = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}\z"
+SECOND_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # English names used by the readable time label.
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]

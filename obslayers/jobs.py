@@ -18,7 +18,7 @@ from obslayers.plans import dashboard, incremental, refresh
 from obslayers.plans.layers import Layers
 from obslayers.schemas import SILVER_DDL
 from obslayers.session import checkpoint_root, fresh_folder
-from obslayers.sources.sinks import LandingZone, overwrite_partitioned, write_counted
+from obslayers.sources.sinks import LandingZone, overwrite_partitioned, unescape_keys, write_counted
 from obslayers.sources.tables import Tables, scan_table
 
 
@@ -155,7 +155,7 @@ def incremental_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     overwrite_partitioned(silver_of(t), path, "city")
     batch = refresh.ingest_batch(t.landing_docs, t.bronze_readings.schema).checkpoint(eager=True)
     incremental.upsert_silver(spark, path, batch.drop("file_name"))
-    return scan_table(spark, path, SILVER_DDL).select(
+    return unescape_keys(scan_table(spark, path, SILVER_DDL), ["city"]).select(
         "city", "weather_timestamp", "temperature_celsius", "extracted_at", "ingested_at",
         "source_file")
 

@@ -114,8 +114,8 @@ def fetch_with_transport(targets: DataFrame, transport: Transport, build: Callab
                          pause: float = 0.2, on_error: str = "record") -> DataFrame:
     """One request per row of ``targets``; adds ``requested_at``, ``body`` and ``error``.
 
-    Requests are spread over ``partitions`` tasks, each pausing ``pause`` seconds
-    between its requests, so the total rate is at most ``partitions / pause``. With
+    Requests are spread over ``partitions`` tasks. All tasks together keep ``pause`` seconds
+    between requests on average: each pauses that long times the number of tasks. With
     ``on_error='record'`` a failed request gives a NULL body and its error text and
     the run goes on; with ``'raise'`` it fails the task. The responses are
     checkpointed so that later reads never repeat a request.
@@ -127,7 +127,7 @@ def fetch_with_transport(targets: DataFrame, transport: Transport, build: Callab
               + ",requested_at timestamp,body string,error string")
     spread = targets.repartition(n)
     fetched = spread.mapInPandas(
-        _fetch_batches(transport, build, pause, on_error, lat_col, lon_col), schema)
+        _fetch_batches(transport, build, pause * n, on_error, lat_col, lon_col), schema)
     return fetched.checkpoint(eager=True)
 
 
@@ -157,10 +157,10 @@ def is_success(status: str = "http_status", error: str = "error", body: str = "b
             & is_nonempty_json_object(F.col(body)))
 
 
-def successful_fetches(fetch_log: DataFrame) -> DataFrame:
-    """The recorded fetches with a usable payload, one row per fetch id."""
+def successful_fetches(fetch_log: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The recorded fetches with a usable payload, one row per fetch id, and columns ``also``."""
     return (fetch_log.where(is_success()).dropDuplicates(["fetch_id"])
-            .select("fetch_id", "run_date", "city", "body"))
+            .select("fetch_id", "run_date", "city", "body", *also))
 
 
 def fetch_outcomes(fetch_log: DataFrame) -> DataFrame:
@@ -179,16 +179,22 @@ def landing_name(city: F.Column, host_clock: F.Column) -> F.Column:
                     F.lit(".json"))
 
 
+# A "metadata" member with the comma after it: an object without deeper objects, a text, or a plain value.
+OLD_METADATA = (r'"metadata"\s*:\s*(?:\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}|"(?:[^"\\]|\\.)*"|[^,{}"\[\]]+)\s*,?')
+
+
 def tag_metadata(body: F.Column, city: F.Column, country: F.Column, continent: F.Column,
                  extracted_at: F.Column) -> F.Column:
     """The whole JSON body with ``metadata`` set to city, country, continent and
-    extraction time. The new key is written last, so it replaces an earlier one for
-    any reader that keeps the last value of a repeated key (Spark, Python)."""
+    extraction time, in place of any metadata that the body already has."""
     meta = F.to_json(F.struct(city.alias("city"), country.alias("country"),
                               continent.alias("continent"), extracted_at.alias("extracted_at")),
                      {"ignoreNullFields": "false"})
-    head = F.regexp_replace(body, r"\}\s*$", "")
-    return F.concat(head, F.lit(',"metadata":'), meta, F.lit("}"))
+    own = F.array_contains(F.json_object_keys(body), "metadata")
+    plain = F.when(own, F.regexp_replace(body, OLD_METADATA, "")).otherwise(body)
+    head = F.regexp_replace(F.regexp_replace(plain, r"\}\s*\z", ""), r"[\s,]+\z", "")
+    comma = F.when(head.rlike(r"^\s*\{\s*\z"), "").otherwise(",")
+    return F.concat(head, comma, F.lit('"metadata":'), meta, F.lit("}"))
 
 
 def extract_to_landing(fetch_log: DataFrame, places: DataFrame, run_date: str | None = None,
@@ -200,9 +206,7 @@ def extract_to_landing(fetch_log: DataFrame, places: DataFrame, run_date: str |
     weather_time, temperature_2m, modified_at, document``.
     """
     fetches = successful_fetches(fetch_log.where(
-        F.col("run_date") == F.lit(run_date).cast("date")) if run_date else fetch_log)
-    fetches = fetches.join(fetch_log.select("fetch_id", "requested_at").dropDuplicates(["fetch_id"]),
-                           "fetch_id")
+        F.col("run_date") == F.lit(run_date).cast("date")) if run_date else fetch_log, ("requested_at",))
     registry = places.select("city", "country", "continent")
     joined = fetches.join(registry, "city")
     host_clock = instant_to_clock(F.col("requested_at"), host_offset_seconds)

@@ -44,12 +44,14 @@ def approx_top_reporting_cities(silver: DataFrame, k: int = 10) -> DataFrame:
 
 def sampled_continent_summary(bronze: DataFrame, fraction: float = 0.1,
                               seed: int = 17) -> DataFrame:
-    """The continent summary estimated from a Bernoulli sample of the bronze history.
+    """The continent summary estimated from a sample of the cities.
 
-    The sample is drawn per row inside each scan task, so the preview reads the
-    history once and shuffles only the sampled rows. ``sample_fraction`` records the
-    fraction used; counts are of the sample, not scaled up.
+    A city is in the sample or not by a hash of its name, with all of its readings, so its
+    latest reading is the true one. ``city_count`` is scaled up to all cities;
+    ``sample_fraction`` records the fraction used.
     """
-    sampled = bronze.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1_000_000
+    sampled = bronze.where(F.pmod(F.xxhash64(F.lit(seed), "metadata.city"), F.lit(steps)) < fraction * steps)
     summary = continent_summary(gold_latest(silver_observations(sampled)))
-    return summary.withColumn("sample_fraction", F.lit(float(fraction)))
+    return summary.withColumn("city_count", F.round(F.col("city_count") / fraction).cast("long")).withColumn(
+        "sample_fraction", F.lit(float(fraction)))

@@ -104,7 +104,8 @@ def typed_observations(bronze: DataFrame) -> DataFrame:
 def rejection_reason() -> Column:
     """The first validation rule a typed row breaks, or NULL for a valid row."""
     temp = F.col("temperature_celsius")
-    return (F.when(F.col("corrupt_text").isNotNull(), F.lit("corrupt"))
+    return (F.when(is_valid(), F.lit(None))
+            .when(F.col("corrupt_text").isNotNull(), F.lit("corrupt"))
             .when(F.col("city").isNull(), F.lit("no_city"))
             .when(F.col("weather_timestamp").isNull(), F.lit("bad_time"))
             .when(temp.isNull() | F.isnan(temp), F.lit("no_temperature")))
@@ -127,10 +128,13 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
 
 def survivor_rank() -> list[Column]:
     """Ordering of duplicates, greatest wins: newest extraction, then greatest
-    source file, earliest ingestion, then the least measures; NULLs always lose.
+    source file, earliest ingestion, then the least measures; NaN loses to any real
+    measure, and NULL always loses.
     """
     def neg(name: str) -> Column:
-        return -F.col(name)
+        value = F.col(name)
+        real = ~F.isnan(value)
+        return F.when(value.isNotNull(), F.struct(real, F.when(real, -value)))
     return [
         F.col("extracted_at").alias("k1"),
         F.col("source_file").alias("k2"),

@@ -2,16 +2,13 @@
 
 Instead of rebuilding silver from all of bronze, the valid rows of a new batch
 are merged into the stored silver table: only the city partitions the batch
-touches are read, merged with the same survivor rule, staged through a reliable
-checkpoint (so the write never reads the path it replaces) and written back with
-dynamic partition overwrite. Gold latest is updated from the batch's rows and
+touches are read, merged with the same survivor rule, staged in a committed folder
+(so a stopped write can be finished) and written back with dynamic partition overwrite. Gold latest is updated from the batch's rows and
 the stored snapshot alone, without rescanning history.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +16,9 @@ from obslayers.operators.refine import (dedupe_observations, drop_incomplete, ke
                                         survivor_rank, typed_observations)
 from obslayers.operators.snapshot import continent_summary
 from obslayers.schemas import SILVER_COLUMNS, SILVER_DDL
-from obslayers.sources.sinks import (SnapshotTable, check_partition_keys, path_exists,
-                                     write_counted)
+from obslayers.session import join_path
+from obslayers.sources.sinks import (SnapshotTable, committed_children, escape_keys, new_version_name,
+                                     path_exists, unescape_keys, write_counted)
 from obslayers.sources.tables import scan_table
 
 
@@ -32,42 +30,39 @@ def batch_silver_rows(batch: DataFrame) -> DataFrame:
 def merge_into_silver(spark: SparkSession, silver_path: str, batch_rows: DataFrame) -> int:
     """Upsert silver rows by (city, weather_timestamp) into a city-partitioned table.
 
-    Returns the rows written to the touched partitions. Merging the same rows again
-    changes nothing.
+    The merged cities are first stored in a committed folder next to the table and then
+    replace their partitions. A merge that stopped in between is finished before the next one
+    reads the table, so no city loses its history. Returns the rows written to the touched
+    partitions. Merging the same rows again changes nothing.
     """
-    staged_rows = batch_rows.select(*SILVER_COLUMNS).checkpoint(eager=True)
-    # The touched cities are partition values (bounded by the registry, not by the
-    # data); filtering on them as literals prunes the scan to those partitions.
-    touched = [r["city"] for r in staged_rows.select("city").distinct().collect()]
-    if not touched:
+    _finish_merges(spark, silver_path)
+    new = batch_rows.select(*SILVER_COLUMNS).checkpoint(eager=True)
+    if new.isEmpty():
         return 0
-    stored = (scan_table(spark, silver_path, SILVER_DDL) if path_exists(spark, silver_path)
-              else spark.createDataFrame([], SILVER_DDL))
-    affected = stored.where(F.col("city").isin(touched))
-    batch_rows = staged_rows
-    merged = dedupe_observations(affected.unionByName(batch_rows.select(*SILVER_COLUMNS)))
-    staged = merged.checkpoint(eager=True)
-    keyed = check_partition_keys(staged, ["city"])
-    obs_rows = write_counted(keyed, silver_path, "overwrite", ["city"])
-    return obs_rows
-
-
-@contextmanager
-def dynamic_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions present in the data."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+    stored = (unescape_keys(scan_table(spark, silver_path, SILVER_DDL), ["city"])
+              if path_exists(spark, silver_path) else spark.createDataFrame([], SILVER_DDL))
+    touched = stored.join(new.select("city").distinct(), "city", "left_semi").select(*SILVER_COLUMNS)
+    staged = join_path(f"{silver_path}-merges", new_version_name())
+    rows = write_counted(dedupe_observations(touched.unionByName(new)), staged, "errorifexists")
+    _finish_merges(spark, silver_path)
+    return rows
+
+
+def _finish_merges(spark: SparkSession, silver_path: str) -> None:
+    """Replace the partitions of every stored merge that has no note of having been applied."""
+    applied = f"{silver_path}-applied"
+    done = {path.rstrip("/").rsplit("/", 1)[-1] for path in committed_children(spark, applied)}
+    for staged in committed_children(spark, f"{silver_path}-merges"):
+        name = staged.rstrip("/").rsplit("/", 1)[-1]
+        if name not in done:
+            rows = escape_keys(scan_table(spark, staged, SILVER_DDL), ["city"])
+            write_counted(rows, silver_path, "overwrite", ["city"], replace="dynamic")
+            spark.range(1).write.parquet(join_path(applied, name))
 
 
 def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> int:
     """Merge a bronze batch into stored silver, rewriting only the touched cities."""
-    with dynamic_overwrite(spark):
-        return merge_into_silver(spark, silver_path, batch_silver_rows(batch))
+    return merge_into_silver(spark, silver_path, batch_silver_rows(batch))
 
 
 def latest_rank() -> list:

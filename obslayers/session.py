@@ -22,9 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Do not merge small shuffle partitions below 16 KB: a partitioned write of many
-    # small keys then keeps several writer tasks; large partitions are unaffected.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.mergeSchema": "false",
@@ -34,14 +31,23 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "obslayers",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings (for local runs and tests)."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the recommended settings.
+
+    A local session gets 8 shuffle partitions unless told otherwise. A cluster keeps its own
+    number, which must suit its data.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if master.startswith("local"):
+        shuffle_partitions = shuffle_partitions or 8
+        # Do not merge shuffle partitions below 16 KB: a partitioned write of many small keys
+        # then keeps several writer tasks.
+        conf["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
         # One machine lists a partitioned table faster itself than through a job.
         conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

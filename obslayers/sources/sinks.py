@@ -70,8 +70,12 @@ def new_version_name() -> str:
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
-    """Write ``df`` and return the number of rows written, counted during the write."""
+                  partition_by: list[str] | None = None, fmt: str = "parquet",
+                  replace: str = "static") -> int:
+    """Write ``df`` and return the number of rows written, counted during the write.
+
+    An overwrite with ``replace="dynamic"`` replaces only the partitions that ``df`` has.
+    """
     obs = Observation()
     if partition_by:
         # Cluster rows by the partition key so each key is written by few tasks (few
@@ -80,23 +84,32 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode).format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", replace)
     writer.save(path)
     return int(obs.get.get("rows", 0))
 
 
-def check_partition_keys(df: DataFrame, by: list[str]) -> DataFrame:
-    """Fail a partitioned write whose key is the empty string.
+# An empty partition value would read back as NULL. This mark stands before an empty key, and
+# before a key that itself starts with it.
+_KEY_MARK = "\x01"
 
-    An empty partition value would be stored as the default partition and read back
-    as NULL, silently changing the key. The check is a filter (``assert_true`` is
-    NULL when it holds), so the optimizer cannot prune it away.
-    """
-    bad = F.lit(False)
+
+def escape_keys(df: DataFrame, by: list[str]) -> DataFrame:
+    """``df`` with its text partition keys written so that an empty one can be stored."""
+    for key in by:
+        if isinstance(df.schema[key].dataType, T.StringType):
+            marked = (F.col(key) == "") | F.col(key).startswith(_KEY_MARK)
+            df = df.withColumn(key, F.when(marked, F.concat(F.lit(_KEY_MARK), key)).otherwise(F.col(key)))
+    return df
+
+
+def unescape_keys(df: DataFrame, by: list[str]) -> DataFrame:
+    """The keys as they were before :func:`escape_keys`."""
     for key in by:
         if isinstance(df.schema[key].dataType, T.StringType):
-            bad = bad | F.coalesce(F.col(key) == F.lit(""), F.lit(False))
-    return df.where(F.assert_true(~bad, "empty-string partition key").isNull())
+            marked = F.col(key).startswith(_KEY_MARK)
+            df = df.withColumn(key, F.when(marked, F.expr(f"substring({key}, 2)")).otherwise(F.col(key)))
+    return df
 
 
 class SnapshotTable:
@@ -114,7 +127,7 @@ class SnapshotTable:
         """Write a new version; it becomes current once the write commits."""
         path = join_path(self.root, new_version_name())
         if self.partition_by:
-            df = check_partition_keys(df, self.partition_by)
+            df = escape_keys(df, self.partition_by)
         return write_counted(df, path, "errorifexists", self.partition_by, self.fmt)
 
     def current_path(self) -> str | None:
@@ -127,7 +140,7 @@ class SnapshotTable:
         path = self.current_path()
         if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return scan_table(self.spark, path, self.schema, self.fmt)
+        return unescape_keys(scan_table(self.spark, path, self.schema, self.fmt), self.partition_by)
 
 
 def overwrite_partitioned(df: DataFrame, path: str, by: list[str] | str = "city") -> int:
@@ -136,7 +149,7 @@ def overwrite_partitioned(df: DataFrame, path: str, by: list[str] | str = "city"
     Static overwrite: partitions (cities) missing from ``df`` disappear.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    return write_counted(check_partition_keys(df, keys), path, "overwrite", keys)
+    return write_counted(escape_keys(df, keys), path, "overwrite", keys)
 
 
 def overwrite_snapshot(df: DataFrame, path: str) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obslayers.functions.clock import parse_minute_clock, readable_clock_label
 from obslayers.functions.text import fixed_decimals, shortest_decimal, whole_or_shortest
 from obslayers.operators.acquire import fetch_outcomes, successful_fetches
-from obslayers.operators.forecast import (decode_conditions, default_weather_codes, forecast_days,
+from obslayers.operators.forecast import (decode_conditions, forecast_days,
                                           sun_times)
 from obslayers.operators.places import choose_match, place_labels, search_places
 from obslayers.operators.refine import silver_observations
@@ -157,7 +157,8 @@ def test_forecast_days_and_codes(spark):
     counts = {r[0]: r[1] for r in forecast_days(df).groupBy("forecast_id").count().collect()}
     assert counts == {3: 2, 4: 5, 5: 5}
     assert forecast_days(df).where("forecast_id = 3 and day_index = 2").first()["code"] is None
-    decoded = decode_conditions(df, default_weather_codes(spark))
+    decoded = decode_conditions(
+        df, spark.createDataFrame([(48, "F", "Fog")], "code int, icon string, label string"))
     labels = {(r["forecast_id"], r["day_index"]): r["label"] for r in decoded.collect()}
     assert labels[(3, 0)] == "Fog" and labels[(3, 1)] == "Unknown" and labels[(5, 0)] == "Unknown"
     sun = {r["forecast_id"]: (r["sunrise_time"], r["sunset_time"]) for r in sun_times(df).collect()}
