@@ -2,8 +2,9 @@
 
 Documents are sorted by id across the files. A file is Parquet and each of its rows holds the
 ids of some consecutive documents, packed by :mod:`obslayers.llm.simple8b`: ``shard`` and
-``block`` give its place, ``keys`` and ``lengths`` its documents, ``words``, ``offsets`` and
-``escaped`` the ids. Spark commits the files, so a lost executor leaves no half-written one.
+``before``, the number of ids in the shard's earlier blocks, give its place, ``keys`` and
+``lengths`` its documents, ``words``, ``offsets`` and ``escaped`` the ids. Spark commits the
+files, so a lost executor leaves no half-written one.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from obslayers.llm import simple8b
 from obslayers.llm.tokens import encoded
 
 BLOCK_TOKENS = 1 << 18
-_BLOCK = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("keys", pa.list_(pa.int64())),
+_BLOCK = pa.schema([("shard", pa.int32()), ("before", pa.int64()), ("keys", pa.list_(pa.int64())),
                     ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("words", pa.binary()),
                     ("offsets", pa.binary()), ("escaped", pa.binary())])
-_BLOCK_DDL = ("shard int, block int, keys array<long>, lengths array<long>, n_tokens long, "
+_BLOCK_DDL = ("shard int, before long, keys array<long>, lengths array<long>, n_tokens long, "
               "words binary, offsets binary, escaped binary")
 
 
@@ -33,10 +34,10 @@ def write_token_files(df: DataFrame, path: str, model: str, end_id: int, key: st
     """Encode every text, followed by ``end_id``, and write the ids to ``path`` in order of ``key``.
 
     A missing text counts as empty; a missing key comes first; equal keys come in order of
-    their texts.
+    a hash of their texts.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, count = TaskContext.get().partitionId(), 0
+        shard, before = TaskContext.get().partitionId(), 0
         keys: list = []
         ids: list[bytes] = []
         size = 0
@@ -47,19 +48,20 @@ def write_token_files(df: DataFrame, path: str, model: str, end_id: int, key: st
                 ids.append(own)
                 size += len(own) // 4
                 if size >= BLOCK_TOKENS:
-                    yield _block(shard, count, keys, ids)
-                    keys, ids, size, count = [], [], 0, count + 1
+                    yield _block(shard, before, keys, ids)
+                    keys, ids, size, before = [], [], 0, before + size
         if keys:
-            yield _block(shard, count, keys, ids)
+            yield _block(shard, before, keys, ids)
 
     ordered = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    ordered.orderBy("key", "text").mapInArrow(blocks, _BLOCK_DDL).write.parquet(path)
+    # Sorting samples its keys to the driver: a hash keeps whole texts out of that sample.
+    ordered.orderBy("key", F.xxhash64("text")).mapInArrow(blocks, _BLOCK_DDL).write.parquet(path)
 
 
-def _block(shard: int, count: int, keys: list, ids: list[bytes]) -> pa.RecordBatch:
+def _block(shard: int, before: int, keys: list, ids: list[bytes]) -> pa.RecordBatch:
     numbers = np.frombuffer(b"".join(ids), "<u4")
     words, offsets, escaped = simple8b.encode(numbers)
-    values = [shard, count, keys, [len(i) // 4 for i in ids], len(numbers), words.astype("<u8").tobytes(),
+    values = [shard, before, keys, [len(i) // 4 for i in ids], len(numbers), words.astype("<u8").tobytes(),
               offsets.astype("<u4").tobytes(), escaped.astype("<u8").tobytes()]
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _BLOCK)], schema=_BLOCK)
 
@@ -71,12 +73,8 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     32-bit integers.
     """
     blocks = spark.read.schema(_BLOCK_DDL).parquet(path)
-    sizes = blocks.select("shard", "block", "n_tokens")
-    shards = sizes.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens")).select(
-        "shard", (F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")).alias("before"))
-    inside = Window.partitionBy("shard").orderBy("block")
-    starts = sizes.withColumn("inside", F.sum("n_tokens").over(inside) - F.col("n_tokens")).join(
-        shards, "shard").select("shard", "block", (F.col("before") + F.col("inside")).alias("start"))
+    shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("tokens")).select(
+        "shard", (F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")).alias("earlier"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,6 +91,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                     pa.array(own if with_ids else [None] * len(own), pa.binary())],
                     ["key", "start", "n_tokens", "ids_crc32", "ids"])
 
-    placed = blocks.join(starts, ["shard", "block"])
+    # One row for each task that wrote, so this side is small for any corpus.
+    placed = blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("earlier") + F.col("before"))
     out = placed.mapInArrow(documents, "key long, start long, n_tokens long, ids_crc32 long, ids binary")
     return out if with_ids else out.drop("ids")
