@@ -13,7 +13,7 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 _WORD = re.compile(r"[^ \t-\r]+")
-CACHED_CHARS = 4_000_000
+CACHED_CHARS = 8_000_000
 BATCH_CHARS = 1_000_000
 _ENCODERS: dict[int, "WordEncoder"] = {}
 
