@@ -9,10 +9,12 @@ room of the sequences finds that one in logarithmic time.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,8 @@ from pyspark.sql import types as T
 from obslayers.llm.tokens import encoded
 
 SEQUENCE_TOKENS = 4096
-GROUP_PIECES = 20_000
+GROUP_BYTES = 16_000_000
+_ROW_BYTES = 256
 
 
 class Rooms:
@@ -64,16 +67,22 @@ def token_pieces(df: DataFrame, model: str, end_id: int, key: str = "doc_id", te
                  size: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
     """Pieces of at most ``size`` tokens: id, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``ids``.
 
+    ``repeat`` tells equal rows apart: 0 for the first in a task, else a number of its own.
     Every document ends with ``end_id``, so an empty or missing text is one piece of one token.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
+        task = TaskContext.get().partitionId() << 32
         for batch in batches:
             rows: list[tuple] = []
-            for doc, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1).to_pylist(), model, end_id)):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1), model, end_id)):
+                row = hash((doc, ids))
+                repeat = seen[row] and task + seen[row]
+                seen[row] += 1
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at:at + 4 * size]
                     rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                                 piece if with_ids else None))
+                                 piece if with_ids else None, repeat))
                 if len(rows) >= 2000:
                     yield _batch(rows, schema)
                     rows = []
@@ -82,9 +91,10 @@ def token_pieces(df: DataFrame, model: str, end_id: int, key: str = "doc_id", te
 
     kind = df.select(key).schema[0].dataType
     schema = pa.schema([("key", _arrow(kind)), ("start", pa.int64()), ("length", pa.int64()),
-                        ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
+                        ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()),
+                        ("repeat", pa.int64())])
     ddl = (f"key {kind.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, "
-           "ids binary")
+           "ids binary, repeat long")
     return df.select(F.col(key), F.col(text).cast("string")).mapInArrow(cut, ddl)
 
 
@@ -98,17 +108,19 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def pack_documents(df: DataFrame, model: str, end_id: int, key: str = "doc_id", text: str = "text",
-                   size: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES,
+                   size: int = SEQUENCE_TOKENS, group_bytes: int = GROUP_BYTES,
                    with_ids: bool = True) -> DataFrame:
-    """:func:`token_pieces` with ``sequence_id`` and ``offset``, their place in a sequence.
+    """Pieces of :func:`token_pieces` with ``sequence_id`` and ``offset``, their place in a sequence.
 
     The pieces of a sequence follow one another without gaps. ``model`` is the tokenizer's
-    definition, which must drop white space. The number of groups follows the number of
-    documents, so a task packs about ``group_pieces`` pieces at any corpus size.
+    definition, which must drop white space. The number of groups follows the size of the
+    texts, so a task packs about ``group_bytes`` of text at a time in any corpus. Repeated rows
+    are dealt out like others.
     """
-    groups = max(1, round(df.count() / group_pieces))
+    total = df.agg(F.sum(F.coalesce(F.octet_length(F.col(text).cast("string")), F.lit(0)) + _ROW_BYTES)).first()[0]
+    groups = max(1, round((total or 0) / group_bytes))
     pieces = token_pieces(df, model, end_id, key, text, size, with_ids).withColumn(
-        "group", F.pmod(F.xxhash64(F.lit(5), "key", "start", "ids_crc32"), F.lit(groups)))
+        "group", F.pmod(F.xxhash64(F.lit(5), "key", "start", "ids_crc32", "repeat"), F.lit(groups))).drop("repeat")
 
     if not with_ids:
         pieces = pieces.drop("ids")

@@ -42,7 +42,7 @@ def write_token_files(df: DataFrame, path: str, model: str, end_id: int, key: st
         ids: list[bytes] = []
         size = 0
         for batch in batches:
-            texts = encoded(batch.column(1).to_pylist(), model, end_id)
+            texts = encoded(batch.column(1), model, end_id)
             for doc, own in zip(batch.column(0).to_pylist(), texts):
                 keys.append(doc)
                 ids.append(own)

@@ -3,13 +3,14 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from obslayers.llm import simple8b
 from obslayers.llm.packing import first_fit_decreasing, pack_documents
 from obslayers.llm.token_files import read_token_files, write_token_files
-from obslayers.llm.tokens import read_model
+from obslayers.llm.tokens import encoded, read_model
 from obslayers.session import fresh_folder
 from tests.llm.conftest import ODD_DOCS
 
@@ -73,3 +74,16 @@ def test_sequences_hold_every_id_once(docs, no_docs, model):
             end += length
         assert end <= 512
     assert pack_documents(no_docs, model, 2).count() == 0
+
+
+def test_copies_of_one_row_spread_over_the_groups(spark, model):
+    rows = spark.range(0, 4000, numPartitions=2).selectExpr("1L doc_id", "'one and the same text' text")
+    packed = pack_documents(rows, model, 2, group_bytes=100_000)
+    groups = packed.selectExpr("sequence_id >> 32 g").groupBy("g").count().collect()
+    assert sum(r["count"] for r in groups) == 4000
+    assert len(groups) > 5 and max(r["count"] for r in groups) < 1000
+
+
+def test_words_with_the_separator_and_odd_letters(model):
+    texts = ["a \x1f b", "\x1f", None, "", "\u0301y x", "\u0130ST \u03a3\u039f\u03a3 \ufb01", "it's <|endoftext|> x<|endoftext|>y", "|| \x1f\x1f x"]
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoded(pa.array(texts), model, 2)] == [_ids(model, t) for t in texts]
