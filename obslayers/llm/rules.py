@@ -3,8 +3,9 @@
 Each text gives a few statistics (word length, symbols, capitals, punctuation, repeated
 windows and lines). For every language and source their centre and covariance come from
 the minimum-covariance-determinant estimate: start from medians, then repeatedly keep the
-closest three quarters of the documents and estimate again, so that junk cannot shift what
-counts as usual. A document is rejected when its Mahalanobis distance is large.
+closest half and estimate again, so that junk cannot shift what counts as usual. Documents with
+equal statistics count once there, however many copies of a text there are. A document is
+rejected when its Mahalanobis distance is large.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from obslayers.llm.columns import GAP, WORD, body, let, settle
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
+# Variance of normal data's closest half, as a share of the variance of all of it.
+CORE_VARIANCE = 0.522
 STEPS = 3
 MIN_GROUP = 200
 MAX_DISTANCE2 = 40.0
@@ -112,7 +115,7 @@ def _estimate(core: DataFrame, groups: list[str]) -> DataFrame:
     """Mean and Cholesky factor of the covariance of every group, as columns."""
     names = list(FEATURES)
     means = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
-    covs = [F.covar_pop(a, b).alias(f"c_{i}_{j}") for i, a in enumerate(names)
+    covs = [(F.covar_pop(a, b) / CORE_VARIANCE).alias(f"c_{i}_{j}") for i, a in enumerate(names)
             for j, b in enumerate(names[:i + 1])]
     out = core.groupBy(*[F.col(g).alias(f"e_{g}") for g in groups]).agg(*means, *covs)
     for i, name in enumerate(names):
@@ -127,6 +130,21 @@ def _estimate(core: DataFrame, groups: list[str]) -> DataFrame:
     return settle(out.drop(*[c for c in out.columns if c.startswith("c_")]))
 
 
+def _start(fair: DataFrame, groups: list[str]) -> DataFrame:
+    """Median and median absolute deviation of each feature by itself, in the form of ``_estimate``."""
+    names = list(FEATURES)
+    keys = [F.col(g).alias(f"e_{g}") for g in groups]
+    centre = settle(fair.groupBy(*keys).agg(*[
+        F.percentile_approx(n, 0.5, 1000).alias(f"m_{i}") for i, n in enumerate(names)]))
+    on = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"e_{g}")) for g in groups])
+    # A normal distribution's standard deviation is 1.4826 times its median absolute deviation.
+    return settle(fair.join(centre, on).groupBy(*[f"e_{g}" for g in groups]).agg(
+        *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(len(names))],
+        *[(F.percentile_approx(F.abs(F.col(n) - F.col(f"m_{i}")), 0.5, 1000) * 1.4826 + FEATURES[n])
+          .alias(f"l_{i}_{i}") for i, n in enumerate(names)],
+        *[F.lit(0.0).alias(f"l_{i}_{j}") for i in range(len(names)) for j in range(i)]))
+
+
 def _closest(scored: DataFrame, groups: list[str]) -> DataFrame:
     on = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"q_{g}")) for g in groups])
     limits = scored.groupBy(*[F.col(g).alias(f"q_{g}") for g in groups]).agg(
@@ -139,12 +157,14 @@ def judge_documents(df: DataFrame, text: str = "text", lang: str = "lang",
     """Every row without its text, with its statistics, ``base_failed``, ``distance2``, ``kept``.
 
     Documents that fail the base rules take no part in the estimates. A source with fewer
-    than ``MIN_GROUP`` other documents in a language is judged with all such sources of that
-    language. NULL languages and sources are groups of their own.
+    than ``MIN_GROUP`` other documents of different statistics in a language is judged with all
+    such sources of that language. NULL languages and sources are groups of their own.
     """
     rows = settle(_features(with_rule_inputs(df, text)))
-    fair = rows.where(~F.col("base_failed"))
-    sizes = fair.groupBy(F.col(lang).alias("n_lang"), F.col(source).alias("n_source")).count()
+    names = list(FEATURES)
+    sizes = (rows.where(~F.col("base_failed"))
+             .select(F.col(lang).alias("n_lang"), F.col(source).alias("n_source"), *names).distinct()
+             .groupBy("n_lang", "n_source").count())
     large = sizes.where(F.col("count") >= MIN_GROUP)
     grouped = rows.join(large, F.col(lang).eqNullSafe(F.col("n_lang"))
                         & F.col(source).eqNullSafe(F.col("n_source")), "left").withColumns({
@@ -152,23 +172,14 @@ def judge_documents(df: DataFrame, text: str = "text", lang: str = "lang",
         "g_source": F.when(F.col("count").isNotNull(), F.col(source))})
     groups = ["g_lang", "g_own", "g_source"]
     rows = grouped.drop("n_lang", "n_source", "count")
-    fair = rows.where(~F.col("base_failed"))
-    # First the medians and the spread around them, each feature by itself.
-    names = list(FEATURES)
-    centre = fair.groupBy(*[F.col(g).alias(f"e_{g}") for g in groups]).agg(*[
-        F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"p_{i}") for i, n in enumerate(names)])
-    for i, name in enumerate(names):
-        centre = centre.withColumn(f"m_{i}", F.col(f"p_{i}")[1]).withColumn(
-            f"l_{i}_{i}", (F.col(f"p_{i}")[2] - F.col(f"p_{i}")[0]) / 1.349 + FEATURES[name])
-        for j in range(i):
-            centre = centre.withColumn(f"l_{i}_{j}", F.lit(0.0))
-    estimates = settle(centre.drop(*[f"p_{i}" for i in range(len(names))]))
+    fair = settle(rows.where(~F.col("base_failed")).select(*groups, *names).distinct())
+    estimates = _start(fair, groups)
     for _ in range(STEPS):
         estimates = _estimate(_closest(_with_distance(fair, estimates, groups), groups), groups)
     scored = _with_distance(rows, estimates, groups)
-    # The core understates the spread: scale so that the middle document is at the median
-    # that a normal distribution would give.
-    middle = (scored.where(~F.col("base_failed")).groupBy(*[F.col(g).alias(f"s_{g}") for g in groups])
+    # Where the core still understates the spread, scale so that the middle of the documents is
+    # at the median that a normal distribution would give.
+    middle = (_with_distance(fair, estimates, groups).groupBy(*[F.col(g).alias(f"s_{g}") for g in groups])
               .agg(F.percentile_approx("distance2", 0.5, 1000).alias("middle")))
     on = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"s_{g}")) for g in groups])
     distance = F.col("distance2") / F.greatest(F.col("middle") / CHI2_MEDIAN, F.lit(1.0))

@@ -1,5 +1,6 @@
 """Mixing, quality rules and the quality classifier."""
 
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from obslayers.llm.classifier import fit_quality_model, with_quality
 from obslayers.llm.mixing import mix_sources, plan_mix, source_targets
 from obslayers.llm.rules import judge_documents
-from tests.llm.conftest import ODD_DOCS, sentence
+from tests.llm.conftest import ODD_DOCS, WORDS, sentence
 
 
 def test_targets_share_by_weight_up_to_three_times_the_size(spark):
@@ -75,6 +76,16 @@ def test_outliers_are_rejected_and_usual_documents_kept(spark):
     assert dict(judged.collect()) == {0: 0.0, 1: 1.0}
 
 
+def test_copies_of_one_junk_text_do_not_become_usual(spark):
+    # Made-up texts: 600 of words drawn at random, and 300 copies of one in capitals with bars.
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices(WORDS, k=draw.randint(60, 200))) for _ in range(600)]
+    texts += ["| ".join(texts[0].upper().split())] * 300
+    rows = [(i, text, "en", "a") for i, text in enumerate(texts)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(600))
+
+
 def test_the_classifier_tells_held_out_texts_apart(spark, docs, no_docs):
     rows = _labelled(spark, 400)
     model = fit_quality_model(rows.where("doc_id < 300"))
