@@ -23,14 +23,33 @@ MAX_DRAWS = 12
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Signor|Господин"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
+# Country calling codes: those of one and two digits, else three.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_PHONES = [
+    # International: 8 to 15 digits in any grouping; North American numbers have 11.
+    r"(?:\+|\b00)1(?:[ \u00A0\u202F.()/-]{0,3}\d){10}(?!\d)",
+    r"(?:\+|\b00(?=[ ]?[1-9]))(?:[ \u00A0\u202F.()/-]{0,3}\d){8,15}(?!\d)",
+    # North American.
+    r"(?:\(\d{2,4}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}\b",
+    r"\b[2-9]\d{2}[2-9]\d{6}\b",
+    # French: five pairs.
+    r"\b0[1-9](?:(?:[ \u00A0\u202F]\d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})\b",
+    # German and British: an area code with 0, then 5 to 8 digits; or all in one.
+    r"(?:\(0[1-9]\d{0,4}\)[ ]?|\b0[1-9]\d{1,4}(?:[ ][/-][ ]|[ /-]))\d(?:[ -]?\d){4,7}(?!\d)",
+    r"\b0[1-9]\d{8,10}\b",
+    # Spanish: nine digits.
+    r"\b[6-9]\d{2}(?:[ -]\d{3}[ -]\d{3}|(?:[ -]\d{2}){3})\b",
+    r"\b9\d[ -]\d{3}[ -]\d{2}[ -]\d{2}\b",
+    r"\b[67]\d{8}\b",
+]
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",
     "secret": r"(?i:password|passwd|pwd|secret|token|api_?key)[ \t]?[=:][ \t]?[\"']?[^\s\"']{6,}",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
-    "card": r"\b\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}\b",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}\b",
+    "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b(?!\.\d)",
+    "card": r"\b\d{4}(?:[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{5})\b",
     "national_id": r"\b\d{3}-\d{2}-\d{4}\b",
+    "phone": "|".join(_PHONES),
     "name": rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.?[ ]{_NAME}(?:[ ]{_NAME})?",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -132,7 +151,9 @@ def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
     makers = {"email": _email, "address": _address, "card": _card, "name": _name,
               "secret": lambda v, s: _after(v, r"[^=:]+[=:][ \t]?[\"']?", s),
               "access_key": lambda v, s: _after(v, "AKIA|ASIA", s),
-              "phone": lambda v, s: _after(v, r"(?:\+\d{1,3}[ .-]?)?", s)}
+              # The country code stays, and so do the first digits that make a national number one.
+              "phone": lambda v, s: _after(
+                  v, rf"(?:(?:\+|00)[ ]?{_COUNTRY}|\(?0[1-9]|[6-9](?=(?:[ -]?\d){{8}}$))?", s)}
     def choose(s: Column) -> Column:
         out = F.when(F.lit(False), value)
         for name, make in makers.items():
