@@ -116,7 +116,8 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(mixed, ((10 - total % 10) % 10).cast("string"))
 
 
-def _name(value: Column, seed: Column) -> Column:
+def _name(value: Column, seed: Column, draw: int) -> Column:
+    """A name of the title's gender; later draws have longer family names, so names never run out."""
     title = F.regexp_extract(value, r"^(\S+ )", 1)
     female = value.rlike(rf"^(?:{FEMALE_TITLES})\b")
     rest = F.regexp_replace(value, r"^\S+ ", "")
@@ -125,7 +126,7 @@ def _name(value: Column, seed: Column) -> Column:
         names = NAMES[script]
         given = F.when(female, _pick(names["female"], _drawn(seed, 0))).otherwise(
             _pick(names["male"], _drawn(seed, 0)))
-        family = F.initcap(F.concat(*[_pick(names["parts"], _drawn(seed, i)) for i in (1, 2, 3)]))
+        family = F.initcap(F.concat(*[_pick(names["parts"], _drawn(seed, i)) for i in range(1, 4 + 2 * draw)]))
         return F.when(F.instr(rest, " ") > 0, F.concat(given, F.lit(" "), family)).otherwise(family)
 
     named = F.when(rest.rlike(r"\p{IsCyrillic}"), new("cyrillic")).otherwise(new("latin"))
@@ -145,10 +146,11 @@ def entity_kind(value: Column) -> Column:
                   F.when(value.rlike(f"^(?:{first[1]})$"), first[0])).otherwise("other")
 
 
-def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
+def surrogate(kind: Column, value: Column, draw: int, key: str) -> Column:
     """The replacement of ``value`` on its ``draw``-th try under the secret ``key``."""
-    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, draw.cast("string"), F.lower(value)), 512)
-    makers = {"email": _email, "address": _address, "card": _card, "name": _name,
+    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, F.lit(str(draw)), F.lower(value)), 512)
+    makers = {"email": _email, "address": _address, "card": _card,
+              "name": lambda v, s: _name(v, s, draw),
               "secret": lambda v, s: _after(v, r"[^=:]+[=:][ \t]?[\"']?", s),
               "access_key": lambda v, s: _after(v, "AKIA|ASIA", s),
               # The country code stays, and so do the first digits that make a national number one.
@@ -173,7 +175,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     open_, done = known, None
     for draw in range(MAX_DRAWS):
         tried = settle(open_.withColumn("surrogate", surrogate(
-            F.col("kind"), F.col("value"), F.lit(draw), key)))
+            F.col("kind"), F.col("value"), draw, key)))
         first = tried.groupBy(F.col("surrogate").alias("s")).agg(F.min("value").alias("v"))
         free = first.join(known.select(F.col("value").alias("s")), "s", "left_anti")
         if done is not None:
