@@ -2,7 +2,9 @@
 
 E-mail addresses, network addresses, payment cards, phone numbers, keys, passwords and
 titled names are found by pattern. Each distinct value gets one replacement, derived from a
-secret key: the same value is replaced alike everywhere, so texts still tell who is who. A
+secret key: the same value is replaced alike everywhere, so texts still tell who is who. Given
+and family names are values of their own, so "Mr John Smith" and "Mr Smith" stay one person;
+where a text has a titled name, its parts are replaced without a title too. A
 replacement keeps the kind (a card number passes its check digit, an address part stays
 within range), the script, upper and lower case, the separators, and for names the gender
 that the title shows. Two values never share a replacement, and none is a value that occurs in
@@ -22,7 +24,10 @@ MAX_DRAWS = 12
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Signor|Господин"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+# A possessive ending is not part of the name.
+_NAME = r"\p{Lu}(?:(?!['’][sS]\b)[\p{L}'’-])+"
+_WORD = rf"(?<![\p{{L}}\p{{N}}]){_NAME}"
+_ROLE = "^(female|male|family):"
 # Country calling codes: those of one and two digits, else three.
 _COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _PHONES = [
@@ -116,21 +121,39 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(mixed, ((10 - total % 10) % 10).cast("string"))
 
 
-def _name(value: Column, seed: Column, draw: int) -> Column:
-    """A name of the title's gender; later draws have longer family names, so names never run out."""
-    title = F.regexp_extract(value, r"^(\S+ )", 1)
-    female = value.rlike(rf"^(?:{FEMALE_TITLES})\b")
-    rest = F.regexp_replace(value, r"^\S+ ", "")
-
+def _name_part(value: Column, seed: Column, role: str, draw: int) -> Column:
+    """A name in lower case for a part from ``name_parts``; later draws are longer, so names never run out."""
     def new(script: str) -> Column:
         names = NAMES[script]
-        given = F.when(female, _pick(names["female"], _drawn(seed, 0))).otherwise(
-            _pick(names["male"], _drawn(seed, 0)))
-        family = F.initcap(F.concat(*[_pick(names["parts"], _drawn(seed, i)) for i in range(1, 4 + 2 * draw)]))
-        return F.when(F.instr(rest, " ") > 0, F.concat(given, F.lit(" "), family)).otherwise(family)
+        size = 2 * draw + (3 if role == "family" else 1)
+        made = [_pick(names["parts"], _drawn(seed, i)) for i in range(1, size + 1)]
+        return F.lower(F.concat(*made, *([] if role == "family" else [_pick(names[role], _drawn(seed, 0))])))
+    return F.when(value.rlike(r"\p{IsCyrillic}"), new("cyrillic")).otherwise(new("latin"))
+
+
+def name_parts(value: Column) -> Column:
+    """The given name, if any, and the family name of a titled name: role, colon, name in lower case."""
+    words = F.split(F.lower(value), " ")
+    gender = F.when(value.rlike(rf"^(?:{FEMALE_TITLES})\b"), "female:").otherwise("male:")
+    family = F.concat(F.lit("family:"), F.element_at(words, -1))
+    return F.when(F.size(words) > 2, F.array(F.concat(gender, F.get(words, F.lit(1))), family)).otherwise(F.array(family))
+
+
+def _in_case_of(old: Column, new: Column) -> Column:
+    return F.when(old == F.upper(old), F.upper(new)).otherwise(F.initcap(new))
+
 
-    named = F.when(rest.rlike(r"\p{IsCyrillic}"), new("cyrillic")).otherwise(new("latin"))
-    return F.concat(title, F.when(rest == F.upper(rest), F.upper(named)).otherwise(named))
+def _titled(value: Column, new: Column) -> Column:
+    """A titled name with its parts replaced from the map ``new``."""
+    words = F.split(value, " ")
+    return F.concat_ws(" ", words[0], F.transform(
+        name_parts(value), lambda part, i: _in_case_of(F.get(words, i + 1), new[part])))
+
+
+def _untitled(word: Column, new: Column) -> Column:
+    """The replacement of a name part that stands without a title; NULL for any other word."""
+    return _in_case_of(word, F.coalesce(*[
+        new[F.concat(F.lit(f"{role}:"), F.lower(word))] for role in ("male", "female", "family")]))
 
 
 def _after(value: Column, prefix: str, seed: Column) -> Column:
@@ -140,17 +163,18 @@ def _after(value: Column, prefix: str, seed: Column) -> Column:
 
 
 def entity_kind(value: Column) -> Column:
-    """The first kind whose pattern the whole value matches."""
+    """The role of a name part, else the first kind whose pattern the whole value matches."""
     first, *rest = PATTERNS.items()
-    return reduce(lambda out, kp: out.when(value.rlike(f"^(?:{kp[1]})$"), kp[0]), rest,
+    kind = reduce(lambda out, kp: out.when(value.rlike(f"^(?:{kp[1]})$"), kp[0]), rest,
                   F.when(value.rlike(f"^(?:{first[1]})$"), first[0])).otherwise("other")
+    return F.when(value.rlike(_ROLE), F.regexp_extract(value, _ROLE, 1)).otherwise(kind)
 
 
 def surrogate(kind: Column, value: Column, draw: int, key: str) -> Column:
     """The replacement of ``value`` on its ``draw``-th try under the secret ``key``."""
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, F.lit(str(draw)), F.lower(value)), 512)
     makers = {"email": _email, "address": _address, "card": _card,
-              "name": lambda v, s: _name(v, s, draw),
+              **{role: lambda v, s, role=role: _name_part(v, s, role, draw) for role in ("female", "male", "family")},
               "secret": lambda v, s: _after(v, r"[^=:]+[=:][ \t]?[\"']?", s),
               "access_key": lambda v, s: _after(v, "AKIA|ASIA", s),
               # The country code stays, and so do the first digits that make a national number one.
@@ -177,7 +201,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         tried = settle(open_.withColumn("surrogate", surrogate(
             F.col("kind"), F.col("value"), draw, key)))
         first = tried.groupBy(F.col("surrogate").alias("s")).agg(F.min("value").alias("v"))
-        free = first.join(known.select(F.col("value").alias("s")), "s", "left_anti")
+        free = first.join(known.select(F.regexp_replace("value", _ROLE, "").alias("s")), "s", "left_anti")
         if done is not None:
             free = free.join(done.select(F.col("surrogate").alias("s")), "s", "left_anti")
         won = tried.join(free, (F.col("surrogate") == F.col("s")) & (F.col("value") == F.col("v")), "left_semi")
@@ -196,19 +220,34 @@ def replace_personal_data(df: DataFrame, key: str, doc: str = "doc_id", text: st
     A missing text stays missing, and texts without personal data stay as they are.
     """
     tag = F.xxhash64(F.col(doc), body(F.col(text)))
-    found = settle(df.select(tag.alias("x_tag"), F.array_distinct(
-        F.regexp_extract_all(body(F.col(text)), F.lit(f"({ENTITY})"), F.lit(1))).alias("values"))
+    titled = f"^(?:{PATTERNS['name']})$"
+    found = settle(df.select(tag.alias("x_tag"), F.array_distinct(F.flatten(F.transform(
+        F.regexp_extract_all(body(F.col(text)), F.lit(f"({ENTITY})"), F.lit(1)),
+        lambda value: F.when(value.rlike(titled), name_parts(value)).otherwise(F.array(value))))).alias("values"))
         .where(F.size("values") > 0).distinct()
         .select("x_tag", F.explode("values").alias("value")))
     table = surrogate_table(found.select("value"), key)
-    new = (found.join(table, "value").groupBy("x_tag")
-           .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("x_new")))
-    joined = df.withColumn("x_tag", tag).join(new, "x_tag", "left")
+    replacements = (found.join(table, "value").groupBy("x_tag")
+           .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("x_new"),
+                F.bool_or(F.col("value").rlike(_ROLE)).alias("x_named")))
+    joined = df.withColumn("x_tag", tag).join(replacements, "x_tag", "left")
     whole = F.col(text)
     matches = F.regexp_extract_all(whole, F.lit(f"({ENTITY})"), F.lit(1))
+    new, named = F.col("x_new"), F.col("x_named")
+
+    def words(plain: Column) -> Column:
+        return F.regexp_extract_all(plain, F.lit(f"({_WORD})"), F.lit(1))
+
+    def without_names(plain: Column) -> Column:
+        return F.array_join(F.zip_with(F.split(plain, _WORD), words(plain), lambda between, word: F.concat(
+            between, F.coalesce(_untitled(word, new), word, F.lit("")))), "")
+
     pieces = F.zip_with(F.split(whole, ENTITY), matches, lambda plain, value: F.concat(
-        plain, F.coalesce(F.col("x_new")[value], F.lit(""))))
+        F.when(named, without_names(plain)).otherwise(plain),
+        F.coalesce(F.when(named & value.rlike(titled), _titled(value, new)).otherwise(new[value]), F.lit(""))))
+    repeats = F.when(named, F.size(F.filter(words(F.array_join(F.split(whole, ENTITY), "\n")),
+                                            lambda word: _untitled(word, new).isNotNull()))).otherwise(0)
     changed = F.col("x_new").isNotNull()
     columns = [F.when(changed, F.array_join(pieces, "")).otherwise(whole).alias(c)
                if c == text else F.col(f"`{c}`") for c in df.columns if c != "n_entities"]
-    return joined.select(*columns, F.when(changed, F.size(matches)).otherwise(0).alias("n_entities"))
+    return joined.select(*columns, F.when(changed, F.size(matches) + repeats).otherwise(0).alias("n_entities"))
