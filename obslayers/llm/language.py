@@ -39,7 +39,10 @@ def letter_triples(text: str) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-likelihood of every triple in each, from at most ``sample_rows`` texts."""
+    """All languages and the log-likelihood of every triple in each.
+
+    Each language is learnt from about ``sample_rows`` different texts, or all if it has fewer.
+    """
     def count(texts: pd.DataFrame) -> pd.DataFrame:
         seen = np.zeros(TRIPLES, np.int64)
         for t in texts["text"]:
@@ -47,9 +50,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         return pd.DataFrame({"lang": [texts["lang"].iloc[0]], "seen": [seen.astype("<i8").tobytes()]})
 
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, 1.1 * sample_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text")).limit(sample_rows)
+    hashed = known.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    # Copies have one hash, so they are counted and taken once.
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    shares = known.sparkSession.createDataFrame(
+        [(r["lang"], 1.0 if r["texts"] <= sample_rows else sample_rows / r["texts"]) for r in sizes],
+        "lang string, share double")
+    sample = (hashed.join(F.broadcast(shares), "lang")
+              .where(F.pmod("hash", F.lit(1 << 40)) < F.col("share") * (1 << 40))
+              .dropDuplicates(["lang", "hash"]).select("lang", "text"))
     rows = sample.groupBy("lang").applyInPandas(count, "lang string, seen binary").toPandas().sort_values("lang")
     if rows.empty:
         return ["und"], np.zeros((TRIPLES, 1))
