@@ -1,7 +1,8 @@
 """Boilerplate lines of web sites: lines that a large share of a site's pages repeat.
 
 For every host the pages that contain a line are counted and divided by the host's pages.
-Lines above a ratio are dropped from all its pages.
+Lines above a ratio are dropped from all its pages. On a site of few pages, only lines that all
+its pages hold are.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from obslayers.llm.columns import body
 
 MAX_RATIO = 0.05
 MIN_PAGES = 5
+# Fewest pages of a site that show what repeats.
+MIN_SITE = 3
 _HIDDEN = r"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->"
 _BREAK = (r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|"
           r"html|head|body|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
@@ -36,15 +39,18 @@ def drop_boilerplate(pages: DataFrame, key: str = "page_id", url: str = "url", h
     """``key``, ``host``, ``text`` of the lines that stay, ``n_lines`` and ``n_dropped``.
 
     A line goes if more than ``max_ratio`` of the host's pages and at least ``min_pages`` of them
-    hold it. Pages without a host are one group. A missing page has no lines.
+    hold it. On a host of fewer than ``min_pages`` pages, but at least ``MIN_SITE``, a line goes if
+    all pages hold it. Pages without a host are one group. A missing page has no lines.
 
     A host has at most (lines per page / ``max_ratio``) such lines, so its list stays small.
     """
     split = pages.select(F.col(key), host_of(F.col(url)).alias("host"), visible_lines(F.col(html)).alias("lines"))
     totals = split.groupBy("host").agg(F.count("*").alias("pages"))
     holding = (split.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
-               .groupBy("host", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= min_pages))
-    common = (holding.join(totals, "host").where(F.col("holding") > max_ratio * F.col("pages"))
+               .groupBy("host", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= min(min_pages, MIN_SITE)))
+    common = (holding.join(totals, "host").where(
+        (F.col("holding") > max_ratio * F.col("pages"))
+        & (F.col("holding") >= F.least(F.lit(min_pages), F.col("pages"))))
               .groupBy("host").agg(F.collect_list("line").alias("common")))
     stays = F.filter("lines", lambda x: ~F.array_contains(F.coalesce("common", F.array().cast("array<bigint>")), F.xxhash64(x)))
     return split.join(common, "host", "left").select(
