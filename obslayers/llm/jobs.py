@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslayers.llm import (classifier, exact, language, lines, mixing, packing, rules, similarity,
-                           surrogates, token_files, tokens)
+from obslayers.llm import (classifier, contamination, exact, language, lines, mixing, packing, rules,
+                           similarity, surrogates, token_files, tokens, whitening)
 from obslayers.session import fresh_folder
 from obslayers.sources.tables import read_table
 
@@ -103,3 +103,26 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every web page from its text, markup, address and host."""
     languages, likelihoods = language.fit_languages(read_table(spark, tables_dir, "documents"))
     return language.identify_languages(read_table(spark, tables_dir, "pages"), languages, likelihoods)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which they differ most, at equal variance.
+
+    ``deviation`` is NULL where it exceeds 64 bits.
+    """
+    points = whitening.to_grid(read_table(spark, tables_dir, "embeddings"))
+    model = whitening.fit_whitening(points)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return whitening.whiten(points, model).select("key", "deviation", F.posexplode("whitened")).select(
+        F.col("key").alias("vec_id"), (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), F.col("col").alias("whitened"),
+        F.get(explained, F.col("pos")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in passages of test questions and answers."""
+    found = contamination.find_passages(*(read_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
+    return found.select(
+        F.col("key").alias("doc_id"), "n_words", F.size("spans").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ",").cast("binary"), 256)
+        .alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
