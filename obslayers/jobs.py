@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslayers.operators import (acquire, approx, climate, forecast, learn, places, quality,
-                                 refine, reports, snapshot)
+from obslayers.operators import (acquire, approx, climate, forecast, learn, nearest, places, quality,
+                                 refine, reports, snapshot, spelling)
 from obslayers.plans import dashboard, incremental, refresh
 from obslayers.plans.layers import Layers
 from obslayers.schemas import SILVER_DDL
@@ -75,6 +75,11 @@ def build_gold_continent_summary(spark: SparkSession, tables_dir: str) -> DataFr
     return lake.gold_summary.read()
 
 
+def continent_summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continent summary as it stood after each day of ingestion."""
+    return snapshot.summary_history(Tables(spark, tables_dir).bronze_readings)
+
+
 def continent_summary_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The central query as one lazy plan: latest reading per city, summarised by continent."""
     return summary_of(Tables(spark, tables_dir))
@@ -393,6 +398,23 @@ def unmatched_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.unmatched_searches(t.place_searches, _matches(t))
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str, most: int = spelling.MAX_EDITS) -> DataFrame:
+    """The closest place name for searches that found nothing."""
+    t = Tables(spark, tables_dir)
+    return spelling.spelling_suggestions(places.unmatched_searches(t.place_searches, _matches(t)), t.gazetteer, most)
+
+
+def search_prefix_index(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The best k places for every text that can match one."""
+    return places.search_prefix_index(Tables(spark, tables_dir).gazetteer, k)
+
+
+def nearest_tracked_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest reading of the tracked city nearest to every gazetteer place."""
+    t = Tables(spark, tables_dir)
+    return nearest.nearest_conditions(t.gazetteer, latest_of(t))
+
+
 def choose_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One place per search: the only match, else the chosen rank."""
     return _chosen(Tables(spark, tables_dir))

@@ -50,3 +50,14 @@ def test_search_limits_matches_per_text_before_the_shuffle(tables):
     plan = plan_text(search_places(tables.place_searches, tables.gazetteer))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_a_prefix_of_many_names_is_cut_before_it_is_shuffled(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(search_places(tables.place_searches, tables.gazetteer))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Below the shuffle on the prefix, every task keeps its best places only.
+    shuffled = plan[plan.index("Exchange hashpartitioning(prefix"):].split("\n")[1]
+    assert "WindowGroupLimit" in shuffled and "Partial" in shuffled
