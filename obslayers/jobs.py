@@ -134,6 +134,13 @@ def refresh_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_layers(_lake(spark, tables_dir), Tables(spark, tables_dir).landing_docs)
 
 
+def compact_bronze_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace bronze by one row per document, with how many rows each one had."""
+    return _lake(spark, tables_dir).compact_bronze().select(
+        "source_file", "ingested_at", "copies", "metadata.city", "metadata.extracted_at",
+        F.col("current.time").alias("weather_time"), "current.temperature_2m")
+
+
 def daily_refresh_run(spark: SparkSession, tables_dir: str, run_date: str | None = None
                       ) -> DataFrame:
     """The scheduled run for ``run_date`` (default: the newest run date in the log)."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslayers.functions.clock import format_clock, instant_to_clock
-from obslayers.functions.jsontext import is_nonempty_json_object
+from obslayers.functions.jsontext import is_nonempty_json_object, without_member
 from obslayers.session import checkpoint_root
 
 HOST_OFFSET_SECONDS = 3600  # the extraction host writes its clock at UTC+1
@@ -179,10 +179,6 @@ def landing_name(city: F.Column, host_clock: F.Column) -> F.Column:
                     F.lit(".json"))
 
 
-# A "metadata" member with the comma after it: an object without deeper objects, a text, or a plain value.
-OLD_METADATA = (r'"metadata"\s*:\s*(?:\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}|"(?:[^"\\]|\\.)*"|[^,{}"\[\]]+)\s*,?')
-
-
 def tag_metadata(body: F.Column, city: F.Column, country: F.Column, continent: F.Column,
                  extracted_at: F.Column) -> F.Column:
     """The whole JSON body with ``metadata`` set to city, country, continent and
@@ -191,8 +187,8 @@ def tag_metadata(body: F.Column, city: F.Column, country: F.Column, continent: F
                               continent.alias("continent"), extracted_at.alias("extracted_at")),
                      {"ignoreNullFields": "false"})
     own = F.array_contains(F.json_object_keys(body), "metadata")
-    plain = F.when(own, F.regexp_replace(body, OLD_METADATA, "")).otherwise(body)
-    head = F.regexp_replace(F.regexp_replace(plain, r"\}\s*\z", ""), r"[\s,]+\z", "")
+    plain = F.when(own, without_member(body, "metadata")).otherwise(body)
+    head = F.regexp_replace(plain, r"\s*\}\s*\z", "")
     comma = F.when(head.rlike(r"^\s*\{\s*\z"), "").otherwise(",")
     return F.concat(head, comma, F.lit('"metadata":'), meta, F.lit("}"))
 

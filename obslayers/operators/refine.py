@@ -174,6 +174,19 @@ def silver_observations(bronze: DataFrame) -> DataFrame:
     return dedupe_observations(valid)
 
 
+def distinct_documents(bronze: DataFrame) -> DataFrame:
+    """One row per document with the time of its first ingestion and its number of ``copies``.
+
+    Rows are copies when all columns but ``ingested_at`` are equal, nested fields included. NULL
+    equals NULL and NaN equals NaN. Silver is the same with and without the copies, since it
+    prefers the earliest ingestion.
+    """
+    document = [F.col(f"`{c}`") for c in bronze.columns if c != "ingested_at"]
+    # Grouping turns -0.0 into 0.0, so the row to keep is taken as it is stored.
+    first = F.min_by(F.struct(*[F.col(f"`{c}`") for c in bronze.columns]), "ingested_at").alias("first")
+    return bronze.groupBy(*document).agg(first, F.count("*").alias("copies")).select("first.*", "copies")
+
+
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """Every bronze row that silver drops before deduplication, with its reason."""
     typed = typed_observations(bronze).withColumn("reason", rejection_reason())

@@ -21,6 +21,8 @@ from obslayers.sources.sinks import (SnapshotTable, committed_children, escape_k
                                      path_exists, unescape_keys, write_counted)
 from obslayers.sources.tables import scan_table
 
+LISTED_CITIES = 10_000
+
 
 def batch_silver_rows(batch: DataFrame) -> DataFrame:
     """The valid, deduplicated silver rows of one bronze batch."""
@@ -39,15 +41,27 @@ def merge_into_silver(spark: SparkSession, silver_path: str, batch_rows: DataFra
     new = batch_rows.select(*SILVER_COLUMNS).checkpoint(eager=True)
     if new.isEmpty():
         return 0
-    stored = (unescape_keys(scan_table(spark, silver_path, SILVER_DDL), ["city"])
-              if path_exists(spark, silver_path) else spark.createDataFrame([], SILVER_DDL))
-    touched = stored.join(new.select("city").distinct(), "city", "left_semi").select(*SILVER_COLUMNS)
+    touched = (_stored_cities(spark, silver_path, new.select("city").distinct())
+               if path_exists(spark, silver_path) else spark.createDataFrame([], SILVER_DDL))
     staged = join_path(f"{silver_path}-merges", new_version_name())
     rows = write_counted(dedupe_observations(touched.unionByName(new)), staged, "errorifexists")
     _finish_merges(spark, silver_path)
     return rows
 
 
+def _stored_cities(spark: SparkSession, silver_path: str, cities: DataFrame) -> DataFrame:
+    """Stored silver rows of some cities.
+
+    The scan gets the cities as a list, so that it opens their partitions only. A batch with more
+    cities than such a list should hold reads the whole table.
+    """
+    stored = scan_table(spark, silver_path, SILVER_DDL)
+    keys = [row["city"] for row in escape_keys(cities, ["city"]).limit(LISTED_CITIES + 1).collect()]
+    if len(keys) <= LISTED_CITIES:
+        stored = stored.where(F.col("city").isin(keys))
+    return unescape_keys(stored, ["city"]).join(cities, "city", "left_semi").select(*SILVER_COLUMNS)
+
+
 def _finish_merges(spark: SparkSession, silver_path: str) -> None:
     """Replace the partitions of every stored merge that has no note of having been applied."""
     applied = f"{silver_path}-applied"
@@ -57,7 +71,8 @@ def _finish_merges(spark: SparkSession, silver_path: str) -> None:
         if name not in done:
             rows = escape_keys(scan_table(spark, staged, SILVER_DDL), ["city"])
             write_counted(rows, silver_path, "overwrite", ["city"], replace="dynamic")
-            spark.range(1).write.parquet(join_path(applied, name))
+            # A stop during this note leaves a folder that is not committed, which is written again.
+            spark.range(1).write.mode("overwrite").parquet(join_path(applied, name))
 
 
 def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> int:

@@ -15,13 +15,15 @@ is the union of its committed folders plus any existing snapshot paths.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obslayers.session import join_path
+from obslayers.session import checkpoint_root, join_path
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -38,6 +40,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The whole URI of a path, as Spark reports it for files that it read."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def write_note(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Store a few lines of text in a committed folder, replacing an uncommitted one."""
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_note(spark: SparkSession, path: str) -> list[str]:
+    """The lines of :func:`write_note`."""
+    return [row["value"] for row in spark.read.text(path).collect()]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling code created earlier in the same run."""
     fs, hpath = _fs(spark, path)
@@ -161,32 +179,68 @@ class BronzeTable:
     """The append-only bronze history.
 
     ``sources`` are existing read-only snapshots (files or folders); ``append_root``
-    receives one committed folder per appended batch. Reading merges the schemas,
-    so a field added by a later batch reads NULL in older rows.
+    receives one committed folder per appended batch. A field added by a later batch reads
+    NULL in older rows. The merged schema is stored with the table, so neither an append nor a
+    scan opens the footers of older files.
+
+    Compaction adds a folder that stands for all earlier ones. The list of those is stored
+    before the folder is committed, so a stop leaves the old or the new table complete.
     """
 
+    COMPACTED = "compacted-"
+
     def __init__(self, spark: SparkSession, append_root: str, sources: list[str] | None = None):
         self.spark = spark
         self.append_root = append_root
         self.sources = list(sources or [])
 
+    def _parts(self) -> dict[str, str]:
+        """Name and path of every source and folder that makes up the table."""
+        folders = {path.rstrip("/").rsplit("/", 1)[-1]: path
+                   for path in committed_children(self.spark, self.append_root)}
+        parts = {source: source for source in self.sources} | folders
+        for name in folders:
+            if name.startswith(self.COMPACTED):
+                for old in read_note(self.spark, join_path(self.append_root, "_replaced", name)):
+                    parts.pop(old, None)
+        return parts
+
     def paths(self) -> list[str]:
-        return self.sources + committed_children(self.spark, self.append_root)
+        return list(self._parts().values())
 
     def read(self) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(*self.paths())
+        return self.spark.read.schema(self.schema()).parquet(*self.paths())
 
     def schema(self) -> T.StructType:
-        return self.read().schema
+        """The stored schema; a table that has none yet is asked for that of its files."""
+        stored = committed_children(self.spark, join_path(self.append_root, "_schema"))
+        if stored:
+            return T.StructType.fromJson(json.loads("".join(read_note(self.spark, stored[-1]))))
+        paths = self.paths()
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths).schema if paths else T.StructType()
 
-    def append(self, batch: DataFrame) -> int:
+    def append(self, batch: DataFrame, name: str | None = None) -> int:
         """Append one batch after checking it against the table's known fields;
-        returns the rows appended."""
-        paths = self.paths()
-        if paths:
-            reject_type_conflicts(self.read().schema, batch.schema)
-        path = join_path(self.append_root, new_version_name())
-        return write_counted(batch, path, "errorifexists")
+        returns the rows appended. A batch with a ``name`` replaces an earlier attempt at it."""
+        known = self.schema()
+        reject_type_conflicts(known, batch.schema)
+        merged = merge_struct_types(known, batch.schema)
+        if merged != known or not path_exists(self.spark, join_path(self.append_root, "_schema")):
+            write_note(self.spark, join_path(self.append_root, "_schema", new_version_name()), [merged.json()])
+        path = join_path(self.append_root, name or new_version_name())
+        return write_counted(batch, path, "overwrite" if name else "errorifexists")
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace all rows by ``reduce(rows)`` and return them.
+
+        Columns that ``reduce`` adds are returned but not stored.
+        """
+        checkpoint_root(self.spark)
+        parts, name, schema = self._parts(), self.COMPACTED + new_version_name(), self.schema()
+        rows = reduce(self.spark.read.schema(schema).parquet(*parts.values())).checkpoint(eager=True)
+        write_note(self.spark, join_path(self.append_root, "_replaced", name), list(parts))
+        write_counted(rows.select(*schema.names), join_path(self.append_root, name), "errorifexists")
+        return rows
 
 
 class LandingZone:
@@ -221,16 +275,14 @@ class LandingZone:
         return out
 
 
-def _leaf_types(schema: T.StructType, prefix: str = "") -> dict[str, T.DataType]:
-    out: dict[str, T.DataType] = {}
-    for f in schema.fields:
-        name = prefix + f.name
-        if isinstance(f.dataType, T.StructType):
-            out[name] = f.dataType
-            out.update(_leaf_types(f.dataType, name + "."))
-        else:
-            out[name] = f.dataType
-    return out
+def _leaf_types(dtype: T.DataType, name: str = "") -> dict[str, T.DataType]:
+    """Type of every field; those inside objects and lists are named by their paths."""
+    if isinstance(dtype, T.StructType):
+        inner = {k: v for f in dtype.fields for k, v in _leaf_types(f.dataType, f"{name}.{f.name}".lstrip(".")).items()}
+        return {name: T.StructType(), **inner}
+    if isinstance(dtype, T.ArrayType):
+        return {name: T.ArrayType(T.NullType()), **_leaf_types(dtype.elementType, f"{name}[]")}
+    return {name: dtype}
 
 
 def reject_type_conflicts(table: T.StructType, batch: T.StructType) -> None:
@@ -241,30 +293,20 @@ def reject_type_conflicts(table: T.StructType, batch: T.StructType) -> None:
     """
     known = _leaf_types(table)
     for name, dtype in _leaf_types(batch).items():
-        if name in known:
-            old = known[name]
-            if isinstance(old, T.StructType) and isinstance(dtype, T.StructType):
-                continue
-            if old != dtype:
-                raise TypeError(f"field {name}: table has {old.simpleString()}, "
-                                f"batch has {dtype.simpleString()}")
-
-
-def merge_struct_types(base: T.StructType, extra: T.StructType) -> T.StructType:
-    """``base`` with the fields of ``extra`` that it lacks added, recursively."""
-    fields = []
-    extra_by_name = {f.name: f for f in extra.fields}
-    for f in base.fields:
-        other = extra_by_name.get(f.name)
-        if other is not None and isinstance(f.dataType, T.StructType) \
-                and isinstance(other.dataType, T.StructType):
-            fields.append(T.StructField(f.name, merge_struct_types(f.dataType, other.dataType),
-                                        True))
-        else:
-            fields.append(f)
-    names = set(base.fieldNames())
-    fields.extend(f for f in extra.fields if f.name not in names)
-    return T.StructType(fields)
+        if name in known and known[name] != dtype:
+            raise TypeError(f"field {name}: table has {known[name].simpleString()}, batch has {dtype.simpleString()}")
+
+
+def merge_struct_types(base: T.DataType, extra: T.DataType) -> T.DataType:
+    """``base`` with the fields of ``extra`` that it lacks added, at any depth and in lists too."""
+    if isinstance(base, T.ArrayType) and isinstance(extra, T.ArrayType):
+        return T.ArrayType(merge_struct_types(base.elementType, extra.elementType))
+    if not (isinstance(base, T.StructType) and isinstance(extra, T.StructType)):
+        return base
+    added = {f.name: f for f in extra.fields}
+    fields = [T.StructField(f.name, merge_struct_types(f.dataType, added[f.name].dataType)) if f.name in added else f
+              for f in base.fields]
+    return T.StructType(fields + [f for name, f in added.items() if name not in base.fieldNames()])
 
 
 def append_evolving(df: DataFrame, path: str) -> int:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,10 +17,11 @@ from obslayers.operators.approx import sampled_continent_summary
 from obslayers.operators.places import lower_each
 from obslayers.operators.refine import dedupe_observations
 from obslayers.plans import incremental
+from obslayers.plans.refresh import ingest_batch
 from obslayers.schemas import SILVER_COLUMNS, SILVER_DDL
 from obslayers.session import RECOMMENDED_CONF, fresh_folder
 from obslayers.sources.landing import parse_landing, scan_landing
-from obslayers.sources.sinks import SnapshotTable, unescape_keys
+from obslayers.sources.sinks import BronzeTable, SnapshotTable, unescape_keys
 from obslayers.sources.tables import Tables, scan_table
 
 DOC = {"current": {"time": "2026-07-01T10:00", "temperature_2m": 20.5, "is_day": 1},
@@ -37,6 +40,24 @@ def test_a_field_in_one_document_of_many_is_kept(spark):
     assert [r["air"]["rare"] for r in rows] == [2.5]
 
 
+def test_fields_are_found_at_any_depth_and_in_lists(spark):
+    table = BronzeTable(spark, fresh_folder(spark, "bronze"))
+    first = DOC | {"air": {"sub": {"pm": 1}, "log": [{"at": {"h": 1}}]}}
+    second = DOC | {"air": {"sub": {"pm": 1, "new": 2}, "log": [{"at": {"h": 1}}, {"at": {"h": 2, "m": 3}}]}}
+    for body in (first, second):
+        table.append(ingest_batch(_docs(spark, [json.dumps(DOC), json.dumps(body)]), table.schema()).drop("file_name"))
+    rows = table.read().where("air IS NOT NULL").select("air.sub.new", "air.log.at.m").collect()
+    assert sorted(map(tuple, rows), key=repr) == [(2.0, [None, 3.0]), (None, [None])]
+
+
+def test_a_whole_number_may_have_a_decimal_point(spark):
+    bodies = [json.dumps(DOC | {"current": {"is_day": n, "temperature_2m": 2.5}}) for n in (1, 1.0, 2 ** 62 + 1)]
+    rows = parse_landing(_docs(spark, bodies)).orderBy("file_name").select("current.is_day", "current.temperature_2m", "metadata.city")
+    assert [tuple(r) for r in rows.collect()] == [(n, 2.5, "Oslo") for n in (1, 1, 2 ** 62 + 1)]
+    with pytest.raises(PySparkException, match="current.is_day"):
+        parse_landing(_docs(spark, [json.dumps(DOC | {"current": {"is_day": 0.5}})])).collect()
+
+
 def test_text_after_the_object_makes_a_document_corrupt(spark):
     body = json.dumps(DOC)
     rows = parse_landing(_docs(spark, [body, body + " rest", body + body, "[1]"])).orderBy("file_name").collect()
@@ -101,6 +122,43 @@ def test_a_merge_stopped_while_replacing_partitions_loses_nothing(spark, monkeyp
     assert sorted((r["city"], r["weather_timestamp"].hour) for r in rows) == [("", 3), ("a", 1), ("a", 2), ("b", 1)]
 
 
+def test_a_merge_stopped_while_noting_it_can_go_on(spark, monkeypatch):
+    path = fresh_folder(spark, "silver")
+    incremental.merge_into_silver(spark, path, _silver(spark, [("a", 1, 1.0)]))
+    # A note whose writer stopped before it was committed.
+    for note in Path(unquote(path.removeprefix("file:")) + "-applied").glob("*/_SUCCESS"):
+        note.unlink()
+    incremental.merge_into_silver(spark, path, _silver(spark, [("b", 1, 1.0)]))
+    rows = unescape_keys(scan_table(spark, path, SILVER_DDL), ["city"]).collect()
+    assert sorted(r["city"] for r in rows) == ["a", "b"]
+
+
+def test_a_merge_reads_only_the_cities_it_touches(spark, monkeypatch):
+    path = fresh_folder(spark, "silver")
+    incremental.merge_into_silver(spark, path, _silver(spark, [("a", 1, 1.0), ("", 1, 1.0), ("c", 1, 1.0)]))
+    cities = spark.createDataFrame([("",), ("c",)], "city string")
+    touched = incremental._stored_cities(spark, path, cities)
+    assert "PartitionFilters: [city" in touched._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(incremental, "LISTED_CITIES", 1)
+    whole = incremental._stored_cities(spark, path, cities)
+    assert sorted(r["city"] for r in touched.collect()) == sorted(r["city"] for r in whole.collect()) == ["", "c"]
+
+
+def test_only_the_own_metadata_of_a_document_is_replaced(spark):
+    # Made-up bodies: nested and listed metadata, an escaped key, brackets and commas in texts.
+    rest = {"a": [1, {"metadata": 2}], "b": {"metadata": {"x": "},{"}}, "c": "\\\"metadata\":1,", "d": -1.50}
+    for old in ({"x": {"y": 1}}, [1, 2], "text, with } and \"", None, 5):
+        for body in (json.dumps({"metadata": old} | rest), json.dumps(rest | {"metadata": old}, indent=2),
+                     json.dumps({"metadata": old}), json.dumps(rest | {"metadata": old}).replace('"metadata": ' + json.dumps(old), '"met\\u0061data": ' + json.dumps(old))):
+            df = spark.createDataFrame([(body,)], "body string")
+            found = df.select(tag_metadata(F.col("body"), *[F.lit(x) for x in ("Oslo", "NO", "Europe", "now")])).first()[0]
+            members = json.loads(found, object_pairs_hook=list)
+            assert [k for k, _ in members].count("metadata") == 1
+            whole = json.loads(found)
+            assert whole.pop("metadata")["city"] == "Oslo"
+            assert whole == {k: v for k, v in json.loads(body).items() if k != "metadata"}
+
+
 def test_metadata_is_replaced_not_repeated(spark):
     bodies = ['{"a":1}', '{"metadata":{"city":"x"},"a":1}', '{"a":1, "metadata":{"city":"}"}}', "{}"]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
@@ -116,10 +174,16 @@ def test_lower_case_of_a_prefix_is_a_prefix(spark):
 
 
 def test_a_tenth_of_the_cities_estimates_the_summary(spark, data_dir):
-    bronze = Tables(spark, f"{data_dir}/sf0.01").bronze_readings
-    full = jobs.continent_summary_preview(spark, f"{data_dir}/sf0.01").agg(F.sum("city_count")).first()[0]
-    estimate = sampled_continent_summary(bronze, 0.3).agg(F.sum("city_count")).first()[0]
-    assert abs(estimate - full) < 0.3 * full
+    tables = f"{data_dir}/sf0.1"
+    full = {r["continent"]: r for r in jobs.continent_summary_preview(spark, tables).collect()}
+    found = sampled_continent_summary(Tables(spark, tables).bronze_readings, 0.1).collect()
+    large = [r for r in found if full[r["continent"]]["city_count"] > 100]
+    assert len(large) >= 5
+    for r in large:
+        whole = full[r["continent"]]
+        assert abs(r["city_count"] - whole["city_count"]) < 0.6 * whole["city_count"]
+        assert abs(r["avg_temperature_celsius"] - whole["avg_temperature_celsius"]) < 6
+        assert abs(r["avg_humidity_pct"] - whole["avg_humidity_pct"]) < 10
 
 
 def test_only_local_sessions_get_small_defaults():
