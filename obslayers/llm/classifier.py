@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from obslayers.llm.columns import body
 
 SAMPLE_ROWS = 6000
+SAMPLE_FEATURES = 20_000_000
 TRIPLES, SHAPES = 1 << 17, 1 << 15
 SIZE = TRIPLES + SHAPES + 8
 SLICE = 1 << 20
@@ -132,25 +133,44 @@ def _calibrate(model: QualityModel, rows: list[np.ndarray], labels: np.ndarray)
 
 
 def fit_quality_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-                      sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on at most ``sample_rows`` labelled texts, chosen by a hash of their key.
+                      sample_rows: int = SAMPLE_ROWS, sample_features: int = SAMPLE_FEATURES) -> QualityModel:
+    """Fit on at most ``sample_rows`` labelled texts, those whose keys have the least hashes.
 
-    Rows without a label are left out. The driver receives feature numbers, not texts.
+    Rows without a label are left out. One task gets the feature numbers of the sample, in order of
+    the hashes and no more than ``sample_features``, and the driver only gets the model. So
+    the model does not depend on how the table is stored.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scratch = np.zeros(SIZE, np.int32)
         for batch in batches:
-            found = [text_features(t, scratch).astype("<u4").tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["label", "features"])
-
-    known = labelled.where(F.col(label).isNotNull())
-    place = F.pmod(F.xxhash64(F.lit(11), key), F.lit(1_000_000))
-    share = min(1.0, 1.1 * sample_rows / max(1, known.count()))
-    sample = known.where(place < int(share * 1_000_000)).select(
-        F.col(label).cast("int"), body(F.col(text))).limit(sample_rows)
-    rows = sample.mapInArrow(features, "label int, features binary").toPandas()
-    return fit([np.frombuffer(f, "<u4").astype(np.int64) for f in rows["features"]],
-               rows["label"].to_numpy(np.int64))
+            found = [text_features(t, scratch).astype("<u4").tobytes() for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["place", "label", "features"])
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, labels, left = [], [], sample_features
+        for batch in batches:
+            for own, found in zip(batch.column(1).to_pylist(), batch.column(2)):
+                rows.append(np.frombuffer(found.as_py(), "<u4"))
+                labels.append(own)
+                left -= len(rows[-1])
+                if left < 0:
+                    break
+            if left < 0:
+                break
+        model = fit(rows, np.array(labels, np.int64))
+        yield pa.RecordBatch.from_pylist([{"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes(),
+                                           "slope": model.slope, "shift": model.shift}])
+
+    known = labelled.where(F.col(label).isNotNull()).select(
+        F.xxhash64(F.lit(11), key).alias("place"), F.col(label).cast("int").alias("label"), body(F.col(text)).alias("text"))
+    last = known.select("place").orderBy("place").limit(sample_rows).agg(F.max("place")).first()[0]
+    if last is None:
+        return fit([], np.zeros(0, np.int64))
+    sample = known.where(F.col("place") <= last).mapInArrow(features, "place long, label int, features binary")
+    ordered = sample.orderBy("place", "label", "features").limit(sample_rows)
+    found = ordered.mapInArrow(fitted, "ratios binary, weights binary, slope double, shift double").first()
+    return QualityModel(np.frombuffer(found["ratios"]), np.frombuffer(found["weights"]), found["slope"], found["shift"])
 
 
 def with_quality(df: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:

@@ -94,3 +94,7 @@ def test_the_classifier_tells_held_out_texts_apart(spark, docs, no_docs):
     assert all(0 <= r["score"] <= 1 for r in with_quality(docs, model).collect())
     nothing = fit_quality_model(no_docs.withColumn("quality", F.lit(1)))
     assert {r["score"] for r in with_quality(docs, nothing).collect()} == {0.5}
+    again = fit_quality_model(rows.where("doc_id < 300").repartition(7), sample_rows=100)
+    once = fit_quality_model(rows.where("doc_id < 300").coalesce(1), sample_rows=100)
+    assert (again.weights == once.weights).all() and again.slope == once.slope
+    assert len(fit_quality_model(rows, sample_features=1).weights) == len(model.weights)
