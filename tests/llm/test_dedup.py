@@ -3,8 +3,9 @@
 import hashlib
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
+from obslayers.llm import similarity
 from obslayers.llm.exact import drop_exact_copies, mark_exact_copies
 from obslayers.llm.similarity import near_duplicates
 from tests.llm.conftest import ODD_DOCS, WORDS
@@ -71,3 +72,19 @@ def test_near_duplicates_in_groups_larger_than_a_leaf(spark):
             rows.append((len(rows), " ".join(own + base[:30])))
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert _found(df) == _expected(rows)
+
+
+def test_many_texts_that_share_passages_without_links_take_few_rounds(spark, monkeypatch):
+    # Each text is a choice of one of two passages at ten places, and differs from all others at
+    # two places at least: all its n-grams are common, yet it is linked with nothing.
+    def passage(place, choice):
+        return " ".join(f"{WORDS[(place * 7 + i) % 20]}{place}{choice}{i}" for i in range(12))
+
+    choices = [c for c in product((0, 1), repeat=10) if sum(c) % 2 == 0]
+    rows = [(i, " ".join(passage(p, c) for p, c in enumerate(own))) for i, own in enumerate(choices)]
+    rows += [(600, rows[5][1] + " end"), (601, rows[7][1] + " end")]
+    rounds, measure = [], similarity._measure
+    monkeypatch.setattr(similarity, "_measure", lambda *a: rounds.append(1) or measure(*a))
+    found = _found(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {d: c for d, (_, c) in found.items()} == {i: i for i in range(512)} | {600: 5, 601: 7}
+    assert len(rounds) <= 5
