@@ -141,6 +141,15 @@ def compact_bronze_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("current.time").alias("weather_time"), "current.temperature_2m")
 
 
+def withdraw_ingestion_run(spark: SparkSession, tables_dir: str, since: str = "2026-11-20") -> DataFrame:
+    """Withdraw the first ingestion run at or after ``since`` (UTC) from all layers."""
+    lake = _lake(spark, tables_dir)
+    lake.rebuild_all()
+    start = F.to_timestamp(F.lit(f"{since} 00:00:00+00:00"))
+    run = lake.bronze.read().where(F.col("ingested_at") >= start).agg(F.min("ingested_at")).first()[0]
+    return refresh.withdraw_run(lake, run)
+
+
 def daily_refresh_run(spark: SparkSession, tables_dir: str, run_date: str | None = None
                       ) -> DataFrame:
     """The scheduled run for ``run_date`` (default: the newest run date in the log)."""
@@ -216,6 +225,11 @@ def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.map_points(latest_of(Tables(spark, tables_dir)))
 
 
+def map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities, mean coordinates and mean temperature per map tile and zoom level."""
+    return reports.map_tiles(latest_of(Tables(spark, tables_dir)))
+
+
 def continent_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature and mean wind per continent as long chart rows."""
     return reports.continent_series(summary_of(Tables(spark, tables_dir)))
@@ -358,6 +372,12 @@ def forecast_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.forecast_verification(t.places, t.forecast_payloads, silver_of(t))
 
 
+def corrected_forecast_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast highs of registry cities, corrected by the mean error known by then."""
+    t = Tables(spark, tables_dir)
+    return climate.corrected_highs(t.places, t.forecast_payloads, silver_of(t))
+
+
 def approx_distinct_cities_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct reporting cities per continent."""
     return approx.approx_distinct_cities_by_continent(silver_of(Tables(spark, tables_dir)))
@@ -442,6 +462,12 @@ def search_popularity_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -
     return places.search_popularity_top_k(Tables(spark, tables_dir).place_searches, k)
 
 
+def search_latency_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches per hour and the share that found nothing."""
+    t = Tables(spark, tables_dir)
+    return places.searches_by_hour(t.place_searches, places.unmatched_searches(t.place_searches, _matches(t)))
+
+
 def search_outcome_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches counted by what happened to them."""
     t = Tables(spark, tables_dir)
@@ -482,6 +508,12 @@ def forecast_days(spark: SparkSession, tables_dir: str, days: int = 5) -> DataFr
     return forecast.forecast_days(Tables(spark, tables_dir).forecast_payloads, days)
 
 
+def city_condition_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest run of coming days with one condition, per requested point."""
+    t = Tables(spark, tables_dir)
+    return forecast.condition_streaks(t.forecast_payloads, t.weather_codes)
+
+
 def forecast_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-degree high and low text of every forecast day."""
     days = forecast.forecast_days(Tables(spark, tables_dir).forecast_payloads)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from obslayers.functions.clock import hours_between
+from obslayers.functions.clock import hours_between, instant_to_clock
 from obslayers.operators.sequence import previous_in_series
 from obslayers.operators.snapshot import with_layers
 
@@ -133,28 +133,58 @@ def temperature_anomaly_flags(silver: DataFrame, z: float = 3.0) -> DataFrame:
             .select("city", "weather_timestamp", "temperature_celsius", "score"))
 
 
-def forecast_verification(places: DataFrame, forecasts: DataFrame, silver: DataFrame,
-                          days: int = 5) -> DataFrame:
-    """Per lead day 1..``days``: forecast highs of registry cities against the highest
-    observed temperature of that local day; pairs, mean absolute error and bias."""
+def _registry_leads(places: DataFrame, forecasts: DataFrame, days: int) -> DataFrame:
+    """One row per forecast of a registry city and lead day 1..``days``, with its date and high."""
     owned = forecasts.join(
         places.select("city", "lat", "lon"),
         (forecasts["req_latitude"] == places["lat"]) & (forecasts["req_longitude"] == places["lon"]))
-    n_dates = F.size(F.col("daily.time"))
-    last = F.least(F.lit(days), n_dates - 1)
+    last = F.least(F.lit(days), F.coalesce(F.size(F.col("daily.time")), F.lit(0)) - 1)
     idx = F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))).alias("lead_day")
-    leads = owned.select("city", "daily", idx).select(
-        "city", F.col("lead_day").cast("int").alias("lead_day"),
-        F.get(F.col("daily.time"), F.col("lead_day")).try_cast("date").alias("day"),
-        F.get(F.col("daily.temperature_2m_max"), F.col("lead_day")).alias("high"),
-    ).where(F.col("high").isNotNull())
+    date = F.get(F.col("daily.time"), F.col("lead_day"))
+    return owned.select("forecast_id", "fetched_at", "city", "daily", idx).select(
+        "forecast_id", "fetched_at", "city", F.col("lead_day").cast("int").alias("lead_day"),
+        date.alias("forecast_date"), date.try_cast("date").alias("day"),
+        F.get(F.col("daily.temperature_2m_max"), F.col("lead_day")).alias("high"))
+
+
+def _forecast_errors(leads: DataFrame, silver: DataFrame) -> DataFrame:
+    """Forecast high minus observed high, for each lead with a high and an observation."""
     observed = silver.groupBy("city", _day().alias("day")).agg(
         F.max("temperature_celsius").cast("double").alias("observed"))
-    err = F.col("high") - F.col("observed")
-    return leads.join(observed, ["city", "day"]).groupBy("lead_day").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg(F.abs(err)).alias("mean_abs_error"),
-        F.avg(err).alias("bias"))
+    return leads.where(F.col("high").isNotNull()).join(observed, ["city", "day"]).select(
+        "lead_day", "day", (F.col("high") - F.col("observed")).alias("error"))
+
+
+def forecast_verification(places: DataFrame, forecasts: DataFrame, silver: DataFrame,
+                          days: int = 5) -> DataFrame:
+    """Per lead day 1..``days``: forecast highs of registry cities against the highest
+    observed temperature of that local day; pairs, mean absolute error and bias."""
+    errors = _forecast_errors(_registry_leads(places, forecasts, days), silver)
+    return errors.groupBy("lead_day").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(F.abs("error")).alias("mean_abs_error"), F.avg("error").alias("bias"))
+
+
+def corrected_highs(places: DataFrame, forecasts: DataFrame, silver: DataFrame, days: int = 5) -> DataFrame:
+    """Forecast highs of registry cities less the mean error that earlier forecasts had shown.
+
+    Errors of the same lead day count once their day was over everywhere: at least two days before
+    the forecast was fetched. So later readings never change a row. The errors are first added up
+    by lead day and date; a running sum over that small table then answers every forecast.
+    """
+    leads = _registry_leads(places, forecasts, days).withColumn(
+        "known", F.date_sub(instant_to_clock(F.col("fetched_at"), 0).cast("date"), 2))
+    finite = F.abs("error") < float("inf")
+    daily = _forecast_errors(leads, silver).where(finite).groupBy("lead_day", "day").agg(
+        F.count("*").alias("pairs"), F.sum("error").alias("error"))
+    asked = leads.select("lead_day", F.col("known").alias("day"), F.lit(0).cast("long").alias("pairs"), F.lit(0.0).alias("error"))
+    until = Window.partitionBy("lead_day").orderBy("day")
+    past = daily.unionByName(asked.distinct()).groupBy("lead_day", "day").agg(
+        F.sum("pairs").alias("pairs"), F.sum("error").alias("error")).select(
+        "lead_day", F.col("day").alias("known"), F.sum("pairs").over(until).alias("past_pairs"),
+        F.sum("error").over(until).alias("past_error"))
+    bias = F.when(F.col("past_pairs") > 0, F.col("past_error") / F.col("past_pairs")).otherwise(0.0)
+    return leads.join(past, ["lead_day", "known"]).select(
+        "forecast_id", "city", "lead_day", "forecast_date", "high", "past_pairs", (F.col("high") - bias).alias("corrected_high"))
 
 
 # Reference SQL (DuckDB) of the climate statistics, over ``bronze_readings``.
@@ -246,6 +276,24 @@ FROM leads JOIN observed USING (city, day) GROUP BY lead_day
 """)
 
 
+CORRECTED_HIGHS_SQL = with_layers("""
+, leads AS (
+  SELECT f.forecast_id, p.city, i::INTEGER AS lead_day, f.daily.time[i + 1] AS forecast_date,
+         f.daily.temperature_2m_max[i + 1] AS high, (f.fetched_at AT TIME ZONE 'UTC')::DATE AS fetched
+  FROM forecast_payloads f JOIN places p ON f.req_latitude = p.lat AND f.req_longitude = p.lon,
+       generate_series(1, 5) AS g(i)
+  WHERE i < len(f.daily.time)),
+observed AS (SELECT city, weather_timestamp::DATE AS day, max(temperature_celsius)::DOUBLE AS obs FROM silver GROUP BY ALL),
+errors AS (SELECT lead_day, day, high - obs AS error FROM leads JOIN observed o
+             ON leads.city = o.city AND TRY_CAST(forecast_date AS DATE) = o.day WHERE isfinite(high - obs)),
+past AS (SELECT l.lead_day, l.fetched, count(error) AS past_pairs, avg(error) AS bias
+         FROM (SELECT DISTINCT lead_day, fetched FROM leads) l
+         LEFT JOIN errors e ON e.lead_day = l.lead_day AND e.day <= l.fetched - 2 GROUP BY ALL)
+SELECT forecast_id, city, lead_day, forecast_date, high, past_pairs, high - coalesce(bias, 0) AS corrected_high
+FROM leads JOIN past USING (lead_day, fetched)
+""")
+
+
 def heat_streaks(silver: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Per city, the longest run of consecutive local days whose highest reading is at
     least ``threshold``: its first and last day and length (earliest run on ties).

@@ -8,7 +8,7 @@ the display order in an explicit ``position`` column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obslayers.functions.text import fixed_decimals
@@ -89,6 +89,28 @@ def summary_report_text(summary: DataFrame) -> DataFrame:
     )
 
 
+def map_tiles(latest: DataFrame, zooms: int = 10) -> DataFrame:
+    """The map's points summarised per web map tile, for zoom levels 0 to ``zooms``.
+
+    Each tile that holds a city has its number of cities and the means of their coordinates and
+    temperatures. Cities without usable coordinates are left out.
+    """
+    lat, lon, tiles = F.col("lat"), F.col("lon"), F.pow(F.lit(2), F.col("zoom"))
+    points = latest.select(F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"),
+                           "temperature_celsius").where(lat.between(-90, 90) & lon.between(-180, 180))
+    angle = F.radians(lat)
+    # At the south pole the logarithm has no value: the last row of tiles.
+    down = F.coalesce((1 - F.ln(F.tan(angle) + 1 / F.cos(angle)) / F.pi()) / 2, F.lit(1.0))
+
+    def number(share: Column) -> Column:
+        return F.greatest(F.lit(0.0), F.least(tiles - 1, F.floor(tiles * share).cast("double"))).cast("int")
+
+    spread = points.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(zooms))))
+    return spread.groupBy("zoom", number((lon + 180) / 360).alias("x"), number(down).alias("y")).agg(
+        F.count("*").alias("cities"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
+        F.avg("temperature_celsius").alias("avg_temperature_celsius"))
+
+
 def format_metrics(df: DataFrame, decimals: dict[str, int]) -> DataFrame:
     """Replace each named numeric column by its display text with that many decimals."""
     return df.select(*[fixed_decimals(F.col(c), decimals[c]).alias(c) if c in decimals
@@ -177,3 +199,14 @@ SELECT * FROM (
          city, temperature_celsius FROM latest)
 WHERE position <= 3
 """)
+
+MAP_TILES_SQL = with_layers("""
+, points AS (SELECT latitude::DOUBLE AS lat, longitude::DOUBLE AS lon, temperature_celsius,
+                    unnest(range(0, 11))::INTEGER AS zoom FROM latest
+             WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+SELECT zoom, greatest(0, least(2 ** zoom - 1, floor(2 ** zoom * (lon + 180) / 360)))::INTEGER AS x,
+       greatest(0, least(2 ** zoom - 1, floor(2 ** zoom * (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2)))
+         ::INTEGER AS y,
+       count(*) AS cities, avg(lat) AS lat, avg(lon) AS lon, avg(temperature_celsius) AS avg_temperature_celsius
+FROM points GROUP BY ALL
+""")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obslayers.operators.refine import distinct_documents, silver_observations
 from obslayers.plans.layers import Layers
-from obslayers.plans.refresh import ingest_batch, refresh_from_folder
+from obslayers.plans.refresh import ingest_batch, refresh_from_folder, withdraw_run
 from obslayers.sources import sinks
 from obslayers.sources.landing import file_uri
 from obslayers.sources.tables import Tables
@@ -92,3 +92,21 @@ def test_files_are_recognised_by_their_names(spark, tmp_path):
         assert {r["layer"]: r["rows"] for r in counts.collect()} == {
             "bronze_batch": 3, "silver": 3, "gold_latest": 3, "gold_summary": 1}
     assert spark.createDataFrame([(names[0],)], "p string").select(file_uri(F.col("p"))).first()[0] in uris
+
+
+def test_a_withdrawn_run_leaves_no_trace(spark, data_dir):
+    source = Tables(spark, os.path.join(data_dir, "odd")).path("bronze_readings")
+    lake = Layers.fresh(spark, [source])
+    lake.rebuild_all()
+    bronze, old = lake.bronze.read(), lake.silver.read()
+    run = lake.gold_latest.read().groupBy("ingested_at").count().orderBy(F.desc("count")).first()["ingested_at"]
+    changes = withdraw_run(lake, run).collect()
+    rest = silver_observations(bronze.where(F.col("ingested_at") != F.lit(run)))
+    assert _rows(lake.silver.read()) == _rows(rest)
+    assert len(changes) == old.where(F.col("ingested_at") == F.lit(run)).count()
+    kept = {(r["city"], r["weather_timestamp"]): r["source_file"] for r in rest.collect()}
+    for r in changes:
+        assert kept.get((r["city"], r["weather_timestamp"])) == r["new_source_file"]
+        assert (r["change"] == "removed") == (r["new_source_file"] is None)
+    assert any(r["was_latest"] for r in changes)
+    assert withdraw_run(lake, run).isEmpty()
