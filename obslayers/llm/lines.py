@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obslayers.llm.columns import body
+from obslayers.llm.columns import body, settle
 
 MAX_RATIO = 0.05
 MIN_PAGES = 5
@@ -44,7 +44,8 @@ def drop_boilerplate(pages: DataFrame, key: str = "page_id", url: str = "url", h
 
     A host has at most (lines per page / ``max_ratio``) such lines, so its list stays small.
     """
-    split = pages.select(F.col(key), host_of(F.col(url)).alias("host"), visible_lines(F.col(html)).alias("lines"))
+    # Stored once: finding the lines takes far longer than reading them again.
+    split = settle(pages.select(F.col(key), host_of(F.col(url)).alias("host"), visible_lines(F.col(html)).alias("lines")))
     totals = split.groupBy("host").agg(F.count("*").alias("pages"))
     holding = (split.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
                .groupBy("host", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= min(min_pages, MIN_SITE)))
