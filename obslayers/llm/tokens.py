@@ -7,6 +7,7 @@ So every distinct word is encoded once and kept, and Arrow finds the distinct wo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_CHARS = 12_000_000
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 8_000_000
 JOINED_WORDS = 500
 # Put between words that are encoded together, to tell their ids apart.
 SEPARATOR = "\x1f"
@@ -39,9 +40,11 @@ class WordEncoder:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         rows, at = self._rows(words.dictionary.to_pylist()), words.indices.to_numpy()
-        starts, lengths = self.ends[rows][at], np.diff(self.ends)[rows][at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        # The kept ids of a few million characters can be counted in 32 bits, which are faster to gather.
+        starts, lengths = self.ends[rows], self.ends[rows + 1]
+        starts, lengths = starts.astype(np.int32)[at], (lengths - starts).astype(np.int32)[at]
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int32)])
+        ids = self.ids[np.repeat(starts - ends[:-1].astype(np.int32), lengths) + np.arange(ends[-1], dtype=np.int32)]
         bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
         return (ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
 
@@ -49,14 +52,17 @@ class WordEncoder:
         """Where the ids of each word are kept, after encoding those not seen before."""
         if self.chars > CACHED_CHARS:
             self.clear()
-        new = [w for w in words if w not in self.rows]
-        if new:
+        rows = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(rows < 0)
+        if len(missing):
+            new = [words[i] for i in missing.tolist()]
+            rows[missing] = np.arange(len(self.rows), len(self.rows) + len(new))
             ids, lengths = zip(*self._encode_words(new))
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             self.chars += sum(map(len, new))
             self.ids = np.concatenate([self.ids, *ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
-        return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        return rows
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of the words, some hundred words at a time, and how many each word has.
