@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_CHARS = 12_000_000
+CACHED_CHARS = 18_000_000
 BATCH_BYTES = 8_000_000
-JOINED_WORDS = 500
+JOINED_WORDS = 2500
 # Put between words that are encoded together, to tell their ids apart.
 SEPARATOR = "\x1f"
 _ENCODERS: dict[int, "WordEncoder"] = {}
@@ -65,7 +65,7 @@ class WordEncoder:
         return rows
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of the words, some hundred words at a time, and how many each word has.
+        """Ids of the words, a few thousand at a time, and how many each word has.
 
         The words of a step go to the tokenizer as one text, which is faster.
         """
