@@ -4,7 +4,10 @@ E-mail addresses, network addresses, payment cards, phone numbers, keys, passwor
 titled names are found by pattern. Each distinct value gets one replacement, derived from a
 secret key: the same value is replaced alike everywhere, so texts still tell who is who. Given
 and family names are values of their own, so "Mr John Smith" and "Mr Smith" stay one person;
-where a text has a titled name, its parts are replaced without a title too. A
+where a text has a titled name, its parts are replaced without a title too. Phone and card
+numbers are known by their digits, so every way to write a number gets the same new digits; the
+country code and a leading 0 stay. A number without "+" and without grouping counts as a phone
+number only behind a word such as "call" or "Telefon". A
 replacement keeps the kind (a card number passes its check digit, an address part stays
 within range), the script, upper and lower case, the separators, and for names the gender
 that the title shows. Two values never share a replacement, and none is a value that occurs in
@@ -25,30 +28,34 @@ MAX_DRAWS = 12
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Signor|Господин"
 # A possessive ending is not part of the name.
-_NAME = r"\p{Lu}(?:(?!['’][sS]\b)[\p{L}'’-])+"
-_WORD = rf"(?<![\p{{L}}\p{{N}}]){_NAME}"
-_ROLE = "^(female|male|family):"
+# Repeated groups are possessive ("++"): others take stack for every repeat, and long texts overflow it.
+_NAME = r"\p{Lu}(?:(?!['’][sS]\b)[\p{L}\p{M}'’-])++"
+_WORD = rf"(?<![\p{{L}}\p{{M}}\p{{N}}]){_NAME}"
+_PERSON = "^(female|male|family):"
+_ROLE = "^(female|male|family|phone|card):"
 # Country calling codes: those of one and two digits, else three.
 _COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Words that announce a phone number, in English, German, French and Spanish.
+_ANNOUNCED = (r"(?<=\b(?iu:call|phone|telephone|tel|mobile|cell|fax|text|sms|whatsapp|telefon|handy|mobil|anruf|ruf|"
+              r"rufnummer|tél|téléphone|appel|portable|teléfono|móvil|celular|llam)[^\d\n]{0,20}\d{9,12})")
 _PHONES = [
     # International: 8 to 15 digits in any grouping; North American numbers have 11.
     r"(?:\+|\b00)1(?:[ \u00A0\u202F.()/-]{0,3}\d){10}(?!\d)",
     r"(?:\+|\b00(?=[ ]?[1-9]))(?:[ \u00A0\u202F.()/-]{0,3}\d){8,15}(?!\d)",
     # North American.
     r"(?:\(\d{2,4}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}\b",
-    r"\b[2-9]\d{2}[2-9]\d{6}\b",
     # French: five pairs.
     r"\b0[1-9](?:(?:[ \u00A0\u202F]\d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})\b",
-    # German and British: an area code with 0, then 5 to 8 digits; or all in one.
+    # German and British: an area code with 0, then 5 to 8 digits.
     r"(?:\(0[1-9]\d{0,4}\)[ ]?|\b0[1-9]\d{1,4}(?:[ ][/-][ ]|[ /-]))\d(?:[ -]?\d){4,7}(?!\d)",
-    r"\b0[1-9]\d{8,10}\b",
     # Spanish: nine digits.
     r"\b[6-9]\d{2}(?:[ -]\d{3}[ -]\d{3}|(?:[ -]\d{2}){3})\b",
     r"\b9\d[ -]\d{3}[ -]\d{2}[ -]\d{2}\b",
-    r"\b[67]\d{8}\b",
+    # All in one: North American, German, British or French, Spanish.
+    rf"\b(?:[2-9]\d{{2}}[2-9]\d{{6}}|0[1-9]\d{{8,10}}|[67]\d{{8}})\b{_ANNOUNCED}",
 ]
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",
+    "email": r"[\p{L}\p{M}\p{N}._%+-]{1,64}+@[\p{L}\p{M}\p{N}-]{1,63}(?:\.[\p{L}\p{M}\p{N}-]{1,63})++",
     "secret": r"(?i:password|passwd|pwd|secret|token|api_?key)[ \t]?[=:][ \t]?[\"']?[^\s\"']{6,}",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b(?!\.\d)",
@@ -58,9 +65,16 @@ PATTERNS = {
     "name": rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.?[ ]{_NAME}(?:[ ]{_NAME})?",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-
-# Alphabets within which a letter is replaced.
-ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
+# A found value of digits and separators that is neither an address nor an identity number.
+_NUMBER = rf"^(?!(?:{PATTERNS['address']}|{PATTERNS['national_id']})$)[+(]?\d[\d \u00A0\u202F.()/+-]*$"
+
+# Letters that replace those of the same script; letters of any other script become Latin.
+ALPHABETS = {
+    "Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзийклмнопрстуфхцчшщэюя",
+    "Greek": "αβγδεζηθικλμνξοπρστυφχψω", "Han": "天地山水火木金土日月東西南北中春夏秋冬花",
+    "Hiragana": "あいうえおかきくけこさしすせそ", "Katakana": "アイウエオカキクケコサシスセソ",
+    "Hangul": "가나다라마바사아자차카타파하", "Arabic": "ابتثجحخدذرزسشصض", "Hebrew": "אבגדהוזחטיכלמנסעפצקרשת",
+    "Devanagari": "कखगघचछजझटठडढतथदध", "Thai": "กขคงจฉชซญดตถทธนบ"}
 # Given names and family name parts by script.
 NAMES = {
     "latin": {"female": ["Alma", "Berta", "Clara", "Dora", "Edith", "Flora", "Greta", "Hilda"],
@@ -85,13 +99,13 @@ def _pick(choices: list[str], number: Column) -> Column:
 
 
 def _same_format(value: Column, seed: Column) -> Column:
-    """Digits for digits and letters for letters of the same alphabet and case."""
+    """Digits for digits and letters for letters of the same script and case."""
     def swap(c: Column, i: Column) -> Column:
         low = F.lower(c)
-        out = F.when(c.rlike("[0-9]"), (_drawn(seed, i) % 10).cast("string"))
-        for letters in ALPHABETS:
+        out = F.when(c.rlike(r"\p{N}"), (_drawn(seed, i) % 10).cast("string"))
+        for script, letters in [*ALPHABETS.items(), ("Alphabetic", ALPHABETS["Latin"])]:
             new = F.substring(F.lit(letters), _drawn(seed, i) % len(letters) + 1, F.lit(1))
-            out = out.when(F.instr(F.lit(letters), low) > 0, F.when(c == low, new).otherwise(F.upper(new)))
+            out = out.when(c.rlike(rf"(?=\p{{L}})\p{{Is{script}}}"), F.when(c == low, new).otherwise(F.upper(new)))
         return out.otherwise(c)
     return F.array_join(F.transform(F.split(value, ""), swap), "")
 
@@ -156,6 +170,33 @@ def _untitled(word: Column, new: Column) -> Column:
         new[F.concat(F.lit(f"{role}:"), F.lower(word))] for role in ("male", "female", "family")]))
 
 
+def number_key(value: Column) -> Column:
+    """One text for all ways to write a phone or card number: role, colon, digits.
+
+    Of a phone number these are the digits behind the country code and the leading 0.
+    """
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    inland = F.regexp_replace(F.regexp_replace(value, r"\(0\)", ""), rf"^(?:\(?\+|00)[^0-9]*{_COUNTRY}", "")
+    inland = F.regexp_replace(F.regexp_replace(inland, "[^0-9]", ""), r"^0+(?=\d{6})", "")
+    return F.when(value.rlike(f"^(?:{PATTERNS['card']})$"), F.concat(F.lit("card:"), digits)).otherwise(
+        F.concat(F.lit("phone:"), inland))
+
+
+def _with_digits(value: Column, new: Column) -> Column:
+    """``value`` with its last digits replaced by those of ``new``, all separators kept."""
+    old = F.regexp_replace(value, "[^0-9]", "")
+    digits = F.concat(F.substring(old, F.lit(1), F.length(old) - F.length(new)), new)
+    filled = F.array_join(F.zip_with(F.split(value, "[0-9]"), F.split(digits, ""), lambda gap, digit: F.concat(
+        F.coalesce(gap, F.lit("")), F.coalesce(digit, F.lit("")))), "")
+    return F.when(new.startswith("<"), new).otherwise(filled)
+
+
+def entity_keys(value: Column) -> Column:
+    """The keys under which the surrogates of a found value stand: names have one for each part."""
+    return (F.when(value.rlike(f"^(?:{PATTERNS['name']})$"), name_parts(value))
+            .when(value.rlike(_NUMBER), F.array(number_key(value))).otherwise(F.array(value)))
+
+
 def _after(value: Column, prefix: str, seed: Column) -> Column:
     """A replacement that leaves what matches ``prefix`` at the start as it is."""
     kept = F.regexp_extract(value, f"^({prefix})", 1)
@@ -163,7 +204,7 @@ def _after(value: Column, prefix: str, seed: Column) -> Column:
 
 
 def entity_kind(value: Column) -> Column:
-    """The role of a name part, else the first kind whose pattern the whole value matches."""
+    """The role in a key that has one, else the first kind whose pattern the whole value matches."""
     first, *rest = PATTERNS.items()
     kind = reduce(lambda out, kp: out.when(value.rlike(f"^(?:{kp[1]})$"), kp[0]), rest,
                   F.when(value.rlike(f"^(?:{first[1]})$"), first[0])).otherwise("other")
@@ -173,13 +214,13 @@ def entity_kind(value: Column) -> Column:
 def surrogate(kind: Column, value: Column, draw: int, key: str) -> Column:
     """The replacement of ``value`` on its ``draw``-th try under the secret ``key``."""
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, F.lit(str(draw)), F.lower(value)), 512)
+    value = F.when(kind.isin("phone", "card"), F.regexp_replace(value, _ROLE, "")).otherwise(value)
     makers = {"email": _email, "address": _address, "card": _card,
               **{role: lambda v, s, role=role: _name_part(v, s, role, draw) for role in ("female", "male", "family")},
               "secret": lambda v, s: _after(v, r"[^=:]+[=:][ \t]?[\"']?", s),
               "access_key": lambda v, s: _after(v, "AKIA|ASIA", s),
-              # The country code stays, and so do the first digits that make a national number one.
-              "phone": lambda v, s: _after(
-                  v, rf"(?:(?:\+|00)[ ]?{_COUNTRY}|\(?0[1-9]|[6-9](?=(?:[ -]?\d){{8}}$))?", s)}
+              # The first digit tells which kind of number it is.
+              "phone": lambda v, s: _after(v, "[0-9]", s)}
     def choose(s: Column) -> Column:
         out = F.when(F.lit(False), value)
         for name, make in makers.items():
@@ -219,21 +260,17 @@ def replace_personal_data(df: DataFrame, key: str, doc: str = "doc_id", text: st
 
     A missing text stays missing, and texts without personal data stay as they are.
     """
-    tag = F.xxhash64(F.col(doc), body(F.col(text)))
-    titled = f"^(?:{PATTERNS['name']})$"
-    found = settle(df.select(tag.alias("x_tag"), F.array_distinct(F.flatten(F.transform(
-        F.regexp_extract_all(body(F.col(text)), F.lit(f"({ENTITY})"), F.lit(1)),
-        lambda value: F.when(value.rlike(titled), name_parts(value)).otherwise(F.array(value))))).alias("values"))
-        .where(F.size("values") > 0).distinct()
-        .select("x_tag", F.explode("values").alias("value")))
-    table = surrogate_table(found.select("value"), key)
-    replacements = (found.join(table, "value").groupBy("x_tag")
-           .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("x_new"),
-                F.bool_or(F.col("value").rlike(_ROLE)).alias("x_named")))
-    joined = df.withColumn("x_tag", tag).join(replacements, "x_tag", "left")
-    whole = F.col(text)
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
+                     F.xxhash64(F.col(doc), body(F.col(text))).alias("tag"))
+    whole = F.col("row").getField(text)
     matches = F.regexp_extract_all(whole, F.lit(f"({ENTITY})"), F.lit(1))
-    new, named = F.col("x_new"), F.col("x_named")
+    found = settle(rows.select("tag", F.array_distinct(F.flatten(F.transform(matches, entity_keys))).alias("values"))
+                   .where(F.size("values") > 0).distinct().select("tag", F.explode("values").alias("value")))
+    table = surrogate_table(found.select("value"), key)
+    replacements = (found.join(table, "value").groupBy("tag")
+                    .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new"),
+                         F.bool_or(F.col("value").rlike(_PERSON)).alias("named")))
+    new, named = F.col("new"), F.col("named")
 
     def words(plain: Column) -> Column:
         return F.regexp_extract_all(plain, F.lit(f"({_WORD})"), F.lit(1))
@@ -242,12 +279,16 @@ def replace_personal_data(df: DataFrame, key: str, doc: str = "doc_id", text: st
         return F.array_join(F.zip_with(F.split(plain, _WORD), words(plain), lambda between, word: F.concat(
             between, F.coalesce(_untitled(word, new), word, F.lit("")))), "")
 
+    def replaced(value: Column) -> Column:
+        return (F.when(value.rlike(f"^(?:{PATTERNS['name']})$"), _titled(value, new))
+                .when(value.rlike(_NUMBER), _with_digits(value, new[number_key(value)])).otherwise(new[value]))
+
     pieces = F.zip_with(F.split(whole, ENTITY), matches, lambda plain, value: F.concat(
-        F.when(named, without_names(plain)).otherwise(plain),
-        F.coalesce(F.when(named & value.rlike(titled), _titled(value, new)).otherwise(new[value]), F.lit(""))))
+        F.when(named, without_names(plain)).otherwise(plain), F.coalesce(replaced(value), F.lit(""))))
     repeats = F.when(named, F.size(F.filter(words(F.array_join(F.split(whole, ENTITY), "\n")),
                                             lambda word: _untitled(word, new).isNotNull()))).otherwise(0)
-    changed = F.col("x_new").isNotNull()
+    changed = new.isNotNull()
     columns = [F.when(changed, F.array_join(pieces, "")).otherwise(whole).alias(c)
-               if c == text else F.col(f"`{c}`") for c in df.columns if c != "n_entities"]
-    return joined.select(*columns, F.when(changed, F.size(matches) + repeats).otherwise(0).alias("n_entities"))
+               if c == text else F.col("row").getField(c).alias(c) for c in df.columns if c != "n_entities"]
+    return rows.join(replacements, "tag", "left").select(
+        *columns, F.when(changed, F.size(matches) + repeats).otherwise(0).alias("n_entities"))
