@@ -1,11 +1,13 @@
 """Quality rules: documents whose statistics lie far from those of their own kind.
 
 Each text gives a few statistics (word length, symbols, capitals, punctuation, repeated
-windows and lines). For every language and source their centre and covariance come from
-the minimum-covariance-determinant estimate: start from medians, then repeatedly keep the
-closest half and estimate again, so that junk cannot shift what counts as usual. Documents with
-equal statistics count once there, however many copies of a text there are. A document is
-rejected when its Mahalanobis distance is large.
+windows and lines). For every language, and for every source within it, their centre and
+covariance are those of the half of the documents whose covariance has the least determinant,
+so that junk cannot shift what counts as usual. That half is searched from several starts: the
+medians, and small random draws. Each start repeatedly keeps the closest half and estimates
+again, and the best one goes on. Documents with equal statistics count once, however many copies
+of a text there are. A source's estimate leans on that of its language, the more so the fewer
+documents it has. A document is rejected when its Mahalanobis distance is large.
 """
 
 from __future__ import annotations
@@ -22,8 +24,15 @@ MAX_REPEAT_PERCENT = 50
 CORE_SHARE = 0.5
 # Variance of normal data's closest half, as a share of the variance of all of it.
 CORE_VARIANCE = 0.522
-STEPS = 3
-MIN_GROUP = 200
+# Starts per group, documents in a random one (on average), and steps before and after the best is chosen.
+STARTS = 5
+START_ROWS = 12
+FIRST_STEPS = 2
+LAST_STEPS = 2
+# A source with this many documents of different statistics has half of the say in its estimate.
+PRIOR_ROWS = 100
+# Groups whose estimates every task may hold: about 200 bytes each.
+MAX_BROADCAST_GROUPS = 20_000
 MAX_DISTANCE2 = 40.0
 # Least standard deviation of each feature: smaller differences never reject a text.
 FEATURES = {"x_length": 0.08, "x_symbols": 0.05, "x_capitals": 0.05, "x_marks": 0.05,
@@ -75,115 +84,139 @@ def text_statistics(text: Column) -> Column:
     return let(words, counts)
 
 
-def with_rule_inputs(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with the text's statistics and ``base_failed``: too short or mostly repeated."""
-    return (df.withColumn("x_stats", text_statistics(F.col(text)))
-            .select(*[f"`{c}`" for c in df.columns if c != text], "x_stats.*")
-            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
-                100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))))
+NAMES = list(FEATURES)
+PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
+OUTPUTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks",
+           "base_failed", "distance2", "kept"]
 
 
-def _features(rows: DataFrame) -> DataFrame:
-    chars, words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
-    return rows.withColumns({
-        "x_length": F.log(chars / words), "x_symbols": F.sqrt(F.col("n_symbols") / chars),
-        "x_capitals": F.sqrt(F.col("n_capitals") / chars),
-        "x_marks": F.sqrt(F.col("n_marks") / chars),
-        "x_repeats": F.sqrt(F.col("n_repeat_words") / words)})
+def _features(stats: Column) -> list[Column]:
+    chars, words = F.greatest(stats["word_chars"], F.lit(1)), F.greatest(stats["n_words"], F.lit(1))
+    return [F.log(chars / words).alias("x_length"), F.sqrt(stats["n_symbols"] / chars).alias("x_symbols"),
+            F.sqrt(stats["n_capitals"] / chars).alias("x_capitals"), F.sqrt(stats["n_marks"] / chars).alias("x_marks"),
+            F.sqrt(stats["n_repeat_words"] / words).alias("x_repeats")]
 
 
-def _distance2(names: list[str]) -> dict[str, Column]:
-    """Columns that solve L z = x - mean for the Cholesky factor L; the last is |z| squared."""
-    out: dict[str, Column] = {}
-    for i, name in enumerate(names):
-        rest = [F.col(f"l_{i}_{j}") * F.col(f"z_{j}") for j in range(i)]
-        out[f"z_{i}"] = reduce(lambda a, b: a - b, rest, F.col(name) - F.col(f"m_{i}")) / F.col(f"l_{i}_{i}")
-    return out
+def _stored(groups: DataFrame) -> DataFrame:
+    """A table of one row per group, stored, and sent to all tasks if it is small."""
+    table = settle(groups)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_GROUPS else table
 
 
-def _with_distance(rows: DataFrame, estimates: DataFrame, groups: list[str]) -> DataFrame:
-    names = list(FEATURES)
-    on = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"e_{g}")) for g in groups])
-    out = rows.join(estimates, on, "left")
-    for name, value in _distance2(names).items():
-        out = out.withColumn(name, value)
-    total = reduce(lambda a, b: a + b, [F.col(f"z_{i}") ** 2 for i in range(len(names))])
+def _with_factor(estimates: DataFrame) -> DataFrame:
+    """``estimates`` with the Cholesky factor ``l_i_j`` of the covariance ``c_i_j``."""
+    for i, j in PAIRS:
+        # The factor's rows are filled from the left, so what each entry needs is there.
+        left = reduce(lambda a, k: a - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}"), range(j), F.col(f"c_{i}_{j}"))
+        estimates = estimates.withColumn(f"l_{i}_{j}", F.sqrt(left) if i == j else left / F.col(f"l_{j}_{j}"))
+    return estimates
+
+
+def _with_distance(rows: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with ``distance2``: the squared length of z, where L z = features - mean."""
+    out = rows.join(estimates, keys, "left")
+    for i, name in enumerate(NAMES):
+        rest = reduce(lambda a, j: a - F.col(f"l_{i}_{j}") * F.col(f"z_{j}"), range(i), F.col(name) - F.col(f"m_{i}"))
+        out = out.withColumn(f"z_{i}", rest / F.col(f"l_{i}_{i}"))
+    total = reduce(lambda a, b: a + b, [F.col(f"z_{i}") ** 2 for i in range(len(NAMES))])
     return out.select(*rows.columns, total.alias("distance2"))
 
 
-def _estimate(core: DataFrame, groups: list[str]) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of every group, as columns."""
-    names = list(FEATURES)
-    means = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
-    covs = [(F.covar_pop(a, b) / CORE_VARIANCE).alias(f"c_{i}_{j}") for i, a in enumerate(names)
-            for j, b in enumerate(names[:i + 1])]
-    out = core.groupBy(*[F.col(g).alias(f"e_{g}") for g in groups]).agg(*means, *covs)
-    for i, name in enumerate(names):
-        for j in range(i + 1):
-            dot = [F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)]
-            left = reduce(lambda a, b: a - b, dot, F.col(f"c_{i}_{j}"))
-            if i == j:
-                # The floor keeps a feature that hardly varies from rejecting everything.
-                out = out.withColumn(f"l_{i}_{i}", F.sqrt(F.greatest(left, F.lit(0.0)) + FEATURES[name] ** 2))
-            else:
-                out = out.withColumn(f"l_{i}_{j}", left / F.col(f"l_{j}_{j}"))
-    return settle(out.drop(*[c for c in out.columns if c.startswith("c_")]))
-
-
-def _start(fair: DataFrame, groups: list[str]) -> DataFrame:
+def _estimate(core: DataFrame, keys: list[str], share: float = CORE_VARIANCE) -> DataFrame:
+    """Mean ``m_i`` and covariance of every group, whose ``core`` has a ``share`` of its variance."""
+    # The floor keeps a feature that hardly varies from rejecting everything.
+    return _stored(_with_factor(core.groupBy(*keys).agg(
+        *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(NAMES)],
+        *[(F.covar_pop(NAMES[i], NAMES[j]) / share + (FEATURES[NAMES[i]] ** 2 if i == j else 0)).alias(f"c_{i}_{j}")
+          for i, j in PAIRS])))
+
+
+def _middle_start(fair: DataFrame) -> DataFrame:
     """Median and median absolute deviation of each feature by itself, in the form of ``_estimate``."""
-    names = list(FEATURES)
-    keys = [F.col(g).alias(f"e_{g}") for g in groups]
-    centre = settle(fair.groupBy(*keys).agg(*[
-        F.percentile_approx(n, 0.5, 1000).alias(f"m_{i}") for i, n in enumerate(names)]))
-    on = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"e_{g}")) for g in groups])
+    centre = _stored(fair.groupBy("group").agg(*[
+        F.percentile_approx(n, 0.5, 1000).alias(f"m_{i}") for i, n in enumerate(NAMES)]))
     # A normal distribution's standard deviation is 1.4826 times its median absolute deviation.
-    return settle(fair.join(centre, on).groupBy(*[f"e_{g}" for g in groups]).agg(
-        *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(len(names))],
-        *[(F.percentile_approx(F.abs(F.col(n) - F.col(f"m_{i}")), 0.5, 1000) * 1.4826 + FEATURES[n])
-          .alias(f"l_{i}_{i}") for i, n in enumerate(names)],
-        *[F.lit(0.0).alias(f"l_{i}_{j}") for i in range(len(names)) for j in range(i)]))
+    return _with_factor(fair.join(centre, "group").groupBy("group").agg(
+        *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(len(NAMES))],
+        *[(F.lit(0.0) if i != j else (F.percentile_approx(F.abs(F.col(NAMES[i]) - F.col(f"m_{i}")), 0.5, 1000)
+                                      * 1.4826 + FEATURES[NAMES[i]]) ** 2).alias(f"c_{i}_{j}") for i, j in PAIRS]))
 
 
-def _closest(scored: DataFrame, groups: list[str]) -> DataFrame:
-    on = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"q_{g}")) for g in groups])
-    limits = scored.groupBy(*[F.col(g).alias(f"q_{g}") for g in groups]).agg(
-        F.percentile_approx("distance2", CORE_SHARE, 1000).alias("limit"))
-    return scored.join(limits, on).where("distance2 <= limit")
+def _step(rows: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
+    """The estimate from the half of each group that is closest by the last one."""
+    scored = _with_distance(rows, estimates, keys)
+    limits = _stored(scored.groupBy(*keys).agg(F.percentile_approx("distance2", CORE_SHARE, 1000).alias("limit")))
+    return _estimate(scored.join(limits, keys).where("distance2 <= limit"), keys)
+
+
+def least_determinants(fair: DataFrame) -> DataFrame:
+    """For every ``group``, its size ``n`` and the mean and covariance of its tightest half.
+
+    ``fair`` has one row per group and different features.
+    """
+    sizes = _stored(fair.groupBy("group").agg(F.count("*").alias("n")))
+    keys = ["group", "start"]
+    tried = fair.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))))
+    drawn = tried.where("start > 0").join(sizes, "group").where(
+        F.pmod(F.xxhash64("start", *NAMES), F.lit(1 << 40)) * F.col("n") < F.lit(float(START_ROWS * (1 << 40))))
+    middle = _middle_start(fair).withColumn("start", F.lit(0))
+    estimates = _stored(middle.unionByName(_estimate(drawn, keys, 1.0)))
+    # A small group may have drawn no row for a start.
+    tried = tried.join(estimates.select(*keys), keys, "left_semi")
+    for _ in range(FIRST_STEPS):
+        estimates = _step(tried, estimates, keys)
+    size = reduce(lambda a, b: a + b, [F.log(f"l_{i}_{i}") for i in range(len(NAMES))])
+    values = [c for c in estimates.columns if c not in keys]
+    estimates = _stored(estimates.groupBy("group").agg(F.min_by(F.struct(*values), F.struct(size, "start")).alias("best"))
+                        .select("group", "best.*"))
+    for _ in range(LAST_STEPS):
+        estimates = _step(fair, estimates, ["group"])
+    # Where the half understates the spread, scale so that the middle of the documents is at the
+    # median that a normal distribution would give.
+    middles = _with_distance(fair, estimates, ["group"]).groupBy("group").agg(
+        F.greatest(F.percentile_approx("distance2", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    return settle(estimates.join(middles, "group").join(sizes, "group").select(
+        "group", "n", *[f"m_{i}" for i in range(len(NAMES))],
+        *[(F.col(f"c_{i}_{j}") * F.col("scale")).alias(f"c_{i}_{j}") for i, j in PAIRS]))
+
+
+def _lean_on_language(estimates: DataFrame, parents: DataFrame) -> DataFrame:
+    """Estimates of the sources, mixed with those of their languages by number of documents."""
+    own, rest = F.col("n") / (F.col("n") + PRIOR_ROWS), F.lit(PRIOR_ROWS) / (F.col("n") + PRIOR_ROWS)
+    wide = estimates.select(F.col("group").alias("parent"), *[
+        F.col(c).alias(f"p_{c}") for c in estimates.columns if c not in ("group", "n")])
+    both = estimates.join(parents, "group").join(wide, "parent")
+
+    def gap(i: int) -> Column:
+        return F.col(f"m_{i}") - F.col(f"p_m_{i}")
+
+    return _stored(_with_factor(both.select(
+        "group", *[(own * F.col(f"m_{i}") + rest * F.col(f"p_m_{i}")).alias(f"m_{i}") for i in range(len(NAMES))],
+        *[(own * F.col(f"c_{i}_{j}") + rest * F.col(f"p_c_{i}_{j}") + own * rest * gap(i) * gap(j)).alias(f"c_{i}_{j}")
+          for i, j in PAIRS])))
 
 
 def judge_documents(df: DataFrame, text: str = "text", lang: str = "lang",
                     source: str = "source", max_distance2: float = MAX_DISTANCE2) -> DataFrame:
     """Every row without its text, with its statistics, ``base_failed``, ``distance2``, ``kept``.
 
-    Documents that fail the base rules take no part in the estimates. A source with fewer
-    than ``MIN_GROUP`` other documents of different statistics in a language is judged with all
-    such sources of that language. NULL languages and sources are groups of their own.
+    Documents that fail the base rules (too short, or mostly repeated) take no part in the
+    estimates. NULL languages and sources are groups of their own. Columns of ``df`` that are
+    named like one of the results are replaced.
     """
-    rows = settle(_features(with_rule_inputs(df, text)))
-    names = list(FEATURES)
-    sizes = (rows.where(~F.col("base_failed"))
-             .select(F.col(lang).alias("n_lang"), F.col(source).alias("n_source"), *names).distinct()
-             .groupBy("n_lang", "n_source").count())
-    large = sizes.where(F.col("count") >= MIN_GROUP)
-    grouped = rows.join(large, F.col(lang).eqNullSafe(F.col("n_lang"))
-                        & F.col(source).eqNullSafe(F.col("n_source")), "left").withColumns({
-        "g_lang": F.col(lang), "g_own": F.col("count").isNotNull(),
-        "g_source": F.when(F.col("count").isNotNull(), F.col(source))})
-    groups = ["g_lang", "g_own", "g_source"]
-    rows = grouped.drop("n_lang", "n_source", "count")
-    fair = settle(rows.where(~F.col("base_failed")).select(*groups, *names).distinct())
-    estimates = _start(fair, groups)
-    for _ in range(STEPS):
-        estimates = _estimate(_closest(_with_distance(fair, estimates, groups), groups), groups)
-    scored = _with_distance(rows, estimates, groups)
-    # Where the core still understates the spread, scale so that the middle of the documents is
-    # at the median that a normal distribution would give.
-    middle = (_with_distance(fair, estimates, groups).groupBy(*[F.col(g).alias(f"s_{g}") for g in groups])
-              .agg(F.percentile_approx("distance2", 0.5, 1000).alias("middle")))
-    on = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"s_{g}")) for g in groups])
-    distance = F.col("distance2") / F.greatest(F.col("middle") / CHI2_MEDIAN, F.lit(1.0))
-    out = scored.join(middle, on, "left").withColumn("distance2", distance)
-    return out.withColumn("kept", ~F.col("base_failed") & (
-        F.coalesce("distance2", F.lit(0.0)) <= max_distance2)).drop(
-        *groups, *[f"s_{g}" for g in groups], "middle", *names)
+    # Texts as keys, since a NULL in a key would not join.
+    language = F.to_json(F.struct(F.col(lang).cast("string").alias("lang")))
+    group = F.to_json(F.struct(F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source"),
+                               F.lit(1).alias("own")))
+    rest = [F.col(f"`{c}`") for c in df.columns if c != text and c not in OUTPUTS]
+    rows = df.select(F.struct(*rest).alias("row"), text_statistics(F.col(text)).alias("stats"),
+                     language.alias("parent"), group.alias("group"))
+    failed = (F.col("stats.n_words") < MIN_WORDS) | (
+        100 * F.col("stats.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("stats.n_words"))
+    rows = settle(rows.select("*", failed.alias("base_failed"), *_features(F.col("stats"))))
+    own = rows.where(~F.col("base_failed")).select("parent", "group", *NAMES).distinct()
+    fair = settle(own.select(F.explode(F.array("parent", "group")).alias("group"), *NAMES).distinct())
+    estimates = _lean_on_language(least_determinants(fair), own.select("parent", "group").distinct())
+    return _with_distance(rows, estimates, ["group"]).select(
+        "row.*", "stats.*", "base_failed", "distance2",
+        (~F.col("base_failed") & (F.coalesce("distance2", F.lit(0.0)) <= max_distance2)).alias("kept"))

@@ -4,12 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from obslayers.llm.classifier import fit_quality_model, with_quality
 from obslayers.llm.mixing import mix_sources, plan_mix, source_targets
-from obslayers.llm.rules import judge_documents
+from obslayers.llm.rules import FEATURES, judge_documents, least_determinants
 from tests.llm.conftest import ODD_DOCS, WORDS, sentence
 
 
@@ -86,6 +87,42 @@ def test_copies_of_one_junk_text_do_not_become_usual(spark):
     assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(600))
 
 
+def test_the_tightest_half_is_found(spark):
+    # Made-up statistics: a usual cloud of correlated values, and two fifths far away in a wide one.
+    draw = np.random.default_rng(3)
+    usual = draw.normal(size=(600, 5)) @ np.tril(np.full((5, 5), 0.6)) + 2
+    values = np.vstack([usual, draw.normal(size=(400, 5)) * 3 + 12])
+    fair = spark.createDataFrame([("g", *map(float, v)) for v in values] + [("one", 1.0, 1.0, 1.0, 1.0, 1.0)],
+                                 ["group", *FEATURES])
+    found = {r["group"]: r for r in least_determinants(fair).collect()}
+    floor = np.diag([f ** 2 for f in FEATURES.values()])
+
+    def tightest():
+        tries = []
+        for _ in range(50):  # plain search from random rows
+            core = values[draw.choice(1000, 6, replace=False)]
+            for _ in range(30):
+                gaps = values - core.mean(0)
+                distance = (gaps @ np.linalg.inv(np.cov(core.T, bias=True) + floor) * gaps).sum(1)
+                core = values[np.argsort(distance)[:500]]
+            tries.append((np.linalg.det(np.cov(core.T, bias=True)), tuple(core.mean(0))))
+        return min(tries)[1]
+
+    assert np.allclose([found["g"][f"m_{i}"] for i in range(5)], tightest(), atol=0.15)
+    assert found["g"]["n"] == 1000 and found["one"]["m_0"] == 1.0
+
+
+def test_small_sources_are_judged_by_their_language(spark):
+    # Made-up texts: 300 usual ones, and sources of one document each, usual or all capitals and bars.
+    draw = random.Random(2)
+    texts = [" ".join(draw.choices(WORDS, k=draw.randint(60, 200))) for _ in range(304)]
+    rows = [(i, "| ".join(t.upper().split()) if i >= 302 else t, "en", "a" if i < 300 else f"s{i}", "x")
+            for i, t in enumerate(texts)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words string"))
+    assert {r["doc_id"] for r in judged.where("NOT kept").collect()} == {302, 303}
+    assert dict(judged.dtypes)["n_words"] == "bigint"
+
+
 def test_the_classifier_tells_held_out_texts_apart(spark, docs, no_docs):
     rows = _labelled(spark, 400)
     model = fit_quality_model(rows.where("doc_id < 300"))
