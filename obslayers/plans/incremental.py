@@ -1,7 +1,7 @@
 """Incremental maintenance of silver and gold latest from a new batch.
 
 Instead of rebuilding silver from all of bronze, the valid rows of a new batch
-are merged into the stored silver table: only the city partitions the batch
+are merged into the stored silver table: only the partitions of cities that the batch
 touches are read, merged with the same survivor rule, staged in a committed folder
 (so a stopped write can be finished) and written back with dynamic partition overwrite. Gold latest is updated from the batch's rows and
 the stored snapshot alone, without rescanning history.
@@ -17,10 +17,11 @@ from obslayers.operators.refine import (dedupe_observations, drop_incomplete, ke
 from obslayers.operators.snapshot import continent_summary
 from obslayers.schemas import SILVER_COLUMNS, SILVER_DDL
 from obslayers.session import join_path
-from obslayers.sources.sinks import (SnapshotTable, committed_children, escape_keys, new_version_name,
-                                     path_exists, unescape_keys, write_counted)
+from obslayers.sources.sinks import (SnapshotTable, committed_children, escape_keys, group_name, key_group,
+                                     new_version_name, path_exists, unescape_keys, write_counted)
 from obslayers.sources.tables import scan_table
 
+# The most partitions of cities that a scan gets as a list.
 LISTED_CITIES = 10_000
 
 
@@ -50,16 +51,19 @@ def merge_into_silver(spark: SparkSession, silver_path: str, batch_rows: DataFra
 
 
 def _stored_cities(spark: SparkSession, silver_path: str, cities: DataFrame) -> DataFrame:
-    """Stored silver rows of some cities.
+    """Stored silver rows of the partitions that some cities belong to.
 
-    The scan gets the cities as a list, so that it opens their partitions only. A batch with more
-    cities than such a list should hold reads the whole table.
+    A merge replaces whole partitions, so their other cities come along. The scan gets the
+    partitions as a list, so that it opens no others. More than such a list should hold are looked
+    up while the whole table is read.
     """
-    stored = scan_table(spark, silver_path, SILVER_DDL)
-    keys = [row["city"] for row in escape_keys(cities, ["city"]).limit(LISTED_CITIES + 1).collect()]
-    if len(keys) <= LISTED_CITIES:
-        stored = stored.where(F.col("city").isin(keys))
-    return unescape_keys(stored, ["city"]).join(cities, "city", "left_semi").select(*SILVER_COLUMNS)
+    group = group_name(["city"])
+    stored = scan_table(spark, silver_path, f"{SILVER_DDL}, {group} int")
+    groups = escape_keys(cities, ["city"]).select(key_group(["city"])).distinct()
+    listed = [row[group] for row in groups.limit(LISTED_CITIES + 1).collect()]
+    stored = stored.where(F.col(group).isin(listed)) if len(listed) <= LISTED_CITIES else stored.join(
+        groups, group, "left_semi")
+    return unescape_keys(stored.select(*SILVER_COLUMNS), ["city"])
 
 
 def _finish_merges(spark: SparkSession, silver_path: str) -> None:

@@ -144,6 +144,15 @@ def test_a_merge_reads_only_the_cities_it_touches(spark, monkeypatch):
     assert sorted(r["city"] for r in touched.collect()) == sorted(r["city"] for r in whole.collect()) == ["", "c"]
 
 
+def test_a_merge_keeps_the_other_cities_of_a_partition(spark):
+    path = fresh_folder(spark, "silver")
+    cities = [f"c{i}" for i in range(600)]
+    incremental.merge_into_silver(spark, path, _silver(spark, [(city, 1, 1.0) for city in cities]))
+    incremental.merge_into_silver(spark, path, _silver(spark, [("c7", 2, 1.0)]))
+    rows = scan_table(spark, path, SILVER_DDL).collect()
+    assert sorted(r["city"] for r in rows) == sorted([*cities, "c7"])
+
+
 def test_only_the_own_metadata_of_a_document_is_replaced(spark):
     # Made-up bodies: nested and listed metadata, an escaped key, brackets and commas in texts.
     rest = {"a": [1, {"metadata": 2}], "b": {"metadata": {"x": "},{"}}, "c": "\\\"metadata\":1,", "d": -1.50}
