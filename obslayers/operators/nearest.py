@@ -1,9 +1,11 @@
 """The nearest tracked city of every place, exactly, without comparing all pairs.
 
 Cities are put into a tree of boxes around the unit sphere in space, so that the poles and the
-180° meridian are nowhere special. All places go down the tree together, one level per round: a
-place keeps the boxes that may hold its nearest city, which are those that begin no farther away
-than the closest box ends. Only the cities in the last boxes are compared.
+180° meridian are nowhere special. Places that lie close together, for the number of cities around,
+form a group. All groups go down the tree together, one level per round: a group keeps the boxes that
+may hold the nearest city of one of its places, which are those that begin no farther away than the
+closest box ends. Each place then chooses among the boxes of its group in the same way, and only
+the cities in those are compared.
 """
 
 from __future__ import annotations
@@ -50,34 +52,68 @@ def _boxes(placed: DataFrame) -> DataFrame:
         "last", (F.col("points") <= LEAF_POINTS) | (F.col("level") == LEVELS))
 
 
-def _distances() -> tuple[Column, Column]:
-    """Straight distance from a point to the nearest and to the farthest place in a box."""
-    gaps = [(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in AXES]
-    near = sum((F.pow(F.greatest(F.lit(0.0), low, high), F.lit(2)) for low, high in gaps), F.lit(0.0))
-    far = sum((F.pow(F.greatest(F.abs(low), F.abs(high)), F.lit(2)) for low, high in gaps), F.lit(0.0))
+def _distances(low: dict[str, Column], high: dict[str, Column], box: Column | None = None) -> tuple[Column, Column]:
+    """Least and greatest straight distance between places in an extent and those in a box."""
+    def edge(name: str) -> Column:
+        return F.col(name) if box is None else box[name]
+
+    near = far = F.lit(0.0)
+    for a in AXES:
+        gap = F.greatest(F.lit(0.0), edge(f"low_{a}") - high[a], low[a] - edge(f"high_{a}"))
+        span = F.greatest(edge(f"high_{a}") - low[a], high[a] - edge(f"low_{a}"))
+        near, far = near + gap * gap, far + span * span
     return F.sqrt(near), F.sqrt(far)
 
 
-def _descend(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Per point the last boxes that may hold its nearest city."""
-    columns = ["lat", "lon", *AXES, "level", "cell", "last", "near", "far"]
-    near, far = _distances()
-    closest = F.min("far").over(Window.partitionBy("lat", "lon"))
+def _grouped(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``points`` with their group: the boxes they lie in, one level below the last divided one."""
+    divided = boxes.where("NOT last").select("level", "cell")
+    deepest = divided.agg(F.max("level")).first()[0] or 0
+    inside = F.lit(0)
+    for level in range(1, deepest + 1):
+        own = divided.where(F.col("level") == level).select(F.col("cell").alias("own"), F.lit(level).alias("found"))
+        points = points.join(own, _cell(F.lit(level)) == F.col("own"), "left").withColumn(
+            "inside", F.greatest(inside, F.coalesce("found", F.lit(0)))).drop("own", "found")
+        inside = F.col("inside")
+    level = F.least(inside + 1, F.lit(LEVELS))
+    return points.withColumns({"group_level": level, "group_cell": _cell(level)}).drop("inside")
+
+
+def _descend(groups: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Per group the last boxes that may hold the nearest city of one of its places."""
+    own = ["group_level", "group_cell", *[f"{side}_{a}_own" for side in ("low", "high") for a in AXES]]
+    extent = [f"{side}_{a}" for side in ("low", "high") for a in AXES]
+    near, far = _distances(*[{a: F.col(f"{side}_{a}_own") for a in AXES} for side in ("low", "high")])
+    closest = F.min("far").over(Window.partitionBy("group_level", "group_cell"))
 
     def enter(parents: DataFrame, children: DataFrame) -> DataFrame:
-        inside = parents.select("lat", "lon", *AXES, (F.col("level") + 1).alias("level"), F.col("cell").alias("parent"))
-        return inside.join(children, ["level", "parent"]).withColumns({"near": near, "far": far}).select(*columns)
+        inside = parents.select(*own, (F.col("level") + 1).alias("level"), F.col("cell").alias("parent"))
+        return inside.join(children, ["level", "parent"]).select(
+            *own, "level", "cell", "last", *extent, near.alias("near"), far.alias("far"))
 
     def keep_close(reached: DataFrame) -> DataFrame:
         kept = reached.withColumn("closest", closest).where(F.col("near") <= F.col("closest") + SLACK)
-        return kept.select(*columns).checkpoint(eager=True)
+        return kept.drop("closest").checkpoint(eager=True)
 
-    start = points.select("*", F.lit(0).alias("level"), F.lit(0).cast("long").alias("cell"))
+    start = groups.select("*", F.lit(0).alias("level"), F.lit(0).cast("long").alias("cell"))
     # The first level has at most 64 boxes.
     state = keep_close(enter(start, F.broadcast(boxes.where("level = 1"))))
     while not state.where("NOT last").isEmpty():
         state = keep_close(state.where("last").unionByName(enter(state.where("NOT last"), boxes)))
-    return state
+    return state.groupBy("group_level", "group_cell").agg(
+        F.collect_list(F.struct("level", "cell", *extent)).alias("boxes"))
+
+
+def _choose(points: DataFrame, found: DataFrame) -> DataFrame:
+    """Per point those boxes of its group that may hold its nearest city."""
+    here = {a: F.col(a) for a in AXES}
+    measured = F.transform("boxes", lambda box: F.struct(
+        box["level"].alias("level"), box["cell"].alias("cell"),
+        *[d.alias(name) for name, d in zip(("near", "far"), _distances(here, here, box))]))
+    return points.join(found, ["group_level", "group_cell"]).select("lat", "lon", measured.alias("boxes")).withColumn(
+        "closest", F.array_min(F.col("boxes.far"))).select("lat", "lon", F.explode(F.filter(
+            "boxes", lambda box: box["near"] <= F.col("closest") + SLACK)).alias("box")).select(
+        "lat", "lon", "box.level", "box.cell")
 
 
 def nearest_conditions(places: DataFrame, latest: DataFrame) -> DataFrame:
@@ -97,7 +133,10 @@ def nearest_conditions(places: DataFrame, latest: DataFrame) -> DataFrame:
     boxes = _boxes(placed).checkpoint(eager=True)
     located = places.select("place_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     points = located.select("lat", "lon").where(on_earth(F.col("lat"), F.col("lon"))).distinct()
-    close = _descend(_with_vector(points), boxes).select("lat", "lon", "level", "cell")
+    grouped = _grouped(_with_vector(points), boxes).checkpoint(eager=True)
+    groups = grouped.groupBy("group_level", "group_cell").agg(
+        *[f(a).alias(f"{side}_{a}_own") for side, f in (("low", F.min), ("high", F.max)) for a in AXES])
+    close = _choose(grouped, _descend(groups, boxes))
     members = placed.select("level", "cell", F.col("lat").alias("city_lat"), F.col("lon").alias("city_lon"), "reading")
     distance = haversine_km(F.col("lat"), F.col("lon"), F.col("city_lat"), F.col("city_lon"))
     best = close.join(members, ["level", "cell"]).groupBy("lat", "lon").agg(

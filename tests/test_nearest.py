@@ -4,7 +4,7 @@ import datetime as dt
 import math
 import random
 
-from obslayers.operators.nearest import nearest_conditions
+from obslayers.operators.nearest import _grouped, _with_vector, nearest_conditions
 
 NOW = dt.datetime(2026, 7, 1, 10)
 CITY = "city string, latitude float, longitude float, weather_timestamp timestamp_ntz, temperature_celsius float"
@@ -52,3 +52,9 @@ def test_crowded_cities_and_faraway_places(spark):
     places = [(48 + rng.gauss(0, .02), 2 + rng.gauss(0, .02)) for _ in range(100)]
     places += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(200)]
     _check(spark, places, cities)
+
+
+def test_places_close_together_are_one_group(spark):
+    points = _with_vector(spark.range(200).selectExpr("10 + id / 10000 AS lat", "20 + id / 10000 AS lon"))
+    boxes = spark.createDataFrame([(1, 0, True)], "level int, cell long, last boolean")
+    assert _grouped(points, boxes).select("group_level", "group_cell").distinct().count() == 1
