@@ -88,3 +88,12 @@ def test_many_texts_that_share_passages_without_links_take_few_rounds(spark, mon
     found = _found(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {d: c for d, (_, c) in found.items()} == {i: i for i in range(512)} | {600: 5, 601: 7}
     assert len(rounds) <= 5
+
+
+def test_a_main_group_is_not_joined_with_itself(spark):
+    rows = [(1, i, 50, 40, 10, i if i < 3 else 0, i >= 3, [1]) for i in range(300)]
+    members = spark.createDataFrame(rows, "region long, node long, size int, inner int, outer int, cell long, "
+                                          "main boolean, regions array<long>")
+    pairs = {frozenset((r["node"], r["node_b"])) for r in similarity._meetings(members).collect()}
+    assert pairs == {frozenset((i, j)) for i in range(3) for j in range(i + 1, 300)}
+    assert similarity._meetings(members).count() == len(pairs)
