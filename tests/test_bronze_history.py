@@ -110,3 +110,13 @@ def test_a_withdrawn_run_leaves_no_trace(spark, data_dir):
         assert (r["change"] == "removed") == (r["new_source_file"] is None)
     assert any(r["was_latest"] for r in changes)
     assert withdraw_run(lake, run).isEmpty()
+
+
+def test_bronze_is_written_once_when_no_column_is_added(spark, data_dir):
+    lake = Layers.fresh(spark, [Tables(spark, os.path.join(data_dir, "odd")).path("bronze_readings")])
+    kept = lake.bronze.read().where("source_file is not null")
+    expected, folder = _rows(kept), spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    copies = [name for name in os.listdir(folder) if name.startswith("rdd-")]
+    returned = lake.bronze.compact(lambda rows: rows.where("source_file is not null"))
+    assert _rows(returned) == _rows(lake.bronze.read()) == expected
+    assert [name for name in os.listdir(folder) if name.startswith("rdd-")] == copies
