nearest_tracked_conditions sorts only the cities that may be nearest

Symptom: nearest_tracked_conditions spills when it sorts candidate cities by place.
Evidence: Every city in a box near a place was sorted: 8.5 million rows for 300,000 places. The task that held most used 228 MB.
Fix: Every box names one of its cities. A city or box farther from a place than the closest named city is dropped before the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1302 -> 811 s, shuffle 3.71 -> 2.82 GB, spill 2.21 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 847 -> 323 MB; at 6 GB of input CPU 4924 -> 2359 s, shuffle 22.42 -> 16.53 GB, spill 25.40 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 89 -> 36 s, peak JVM execution memory of a task 1552 -> 889 MB; with hot keys, at 1 GB of input CPU 1017 -> 860 s, shuffle 3.71 -> 2.82 GB, spill 2.21 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 847 -> 323 MB.

@@ -2,10 +2,11 @@
 
 Cities are put into a tree of boxes around the unit sphere in space, so that the poles and the
 180° meridian are nowhere special. Places that lie close together, for the number of cities around,
-form a group. All groups go down the tree together, one level per round: a group keeps the boxes that
-may hold the nearest city of one of its places, which are those that begin no farther away than the
-closest box ends. Each place then chooses among the boxes of its group in the same way, and only
-the cities in those are compared.
+form a group. All groups go down the tree together, one level per round. Every box names one of its
+cities, and a group keeps the boxes that may hold the nearest city of one of its places, which are
+those that begin no farther away than the closest of the named cities. Each place then chooses among
+the boxes of its group in the same way, and only the cities in those that are no farther away
+either are compared.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from obslayers.functions.geo import haversine_km, unit_vector
+from obslayers.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from obslayers.session import checkpoint_root
 
 # Boxes with at most this many different points are not divided further.
@@ -46,21 +47,20 @@ def _cell(level: Column) -> Column:
 
 
 def _boxes(placed: DataFrame) -> DataFrame:
-    """The tree: per box its parent, the extent of its points and whether it is divided."""
+    """The tree: per box its parent, the extent of its points, one of them and whether it is divided."""
     extent = [f(a).alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max))]
-    return placed.groupBy("level", "cell", "parent").agg(F.count("*").alias("points"), *extent).withColumn(
+    # All three are of the same point, the first that comes.
+    one = [F.first(a).alias(f"one_{a}") for a in AXES]
+    return placed.groupBy("level", "cell", "parent").agg(F.count("*").alias("points"), *extent, *one).withColumn(
         "last", (F.col("points") <= LEAF_POINTS) | (F.col("level") == LEVELS))
 
 
-def _distances(low: dict[str, Column], high: dict[str, Column], box: Column | None = None) -> tuple[Column, Column]:
-    """Least and greatest straight distance between places in an extent and those in a box."""
-    def edge(name: str) -> Column:
-        return F.col(name) if box is None else box[name]
-
+def _distances(low: dict[str, Column], high: dict[str, Column]) -> tuple[Column, Column]:
+    """Straight distances from places in an extent: the least to a box, the greatest to its named city."""
     near = far = F.lit(0.0)
     for a in AXES:
-        gap = F.greatest(F.lit(0.0), edge(f"low_{a}") - high[a], low[a] - edge(f"high_{a}"))
-        span = F.greatest(edge(f"high_{a}") - low[a], high[a] - edge(f"low_{a}"))
+        gap = F.greatest(F.lit(0.0), F.col(f"low_{a}") - high[a], low[a] - F.col(f"high_{a}"))
+        span = F.greatest(F.col(f"one_{a}") - low[a], high[a] - F.col(f"one_{a}"))
         near, far = near + gap * gap, far + span * span
     return F.sqrt(near), F.sqrt(far)
 
@@ -82,7 +82,7 @@ def _grouped(points: DataFrame, boxes: DataFrame) -> DataFrame:
 def _descend(groups: DataFrame, boxes: DataFrame) -> DataFrame:
     """Per group the last boxes that may hold the nearest city of one of its places."""
     own = ["group_level", "group_cell", *[f"{side}_{a}_own" for side in ("low", "high") for a in AXES]]
-    extent = [f"{side}_{a}" for side in ("low", "high") for a in AXES]
+    extent = [f"{side}_{a}" for side in ("low", "high", "one") for a in AXES]
     near, far = _distances(*[{a: F.col(f"{side}_{a}_own") for a in AXES} for side in ("low", "high")])
     closest = F.min("far").over(Window.partitionBy("group_level", "group_cell"))
 
@@ -105,15 +105,26 @@ def _descend(groups: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def _choose(points: DataFrame, found: DataFrame) -> DataFrame:
-    """Per point those boxes of its group that may hold its nearest city."""
+    """Per point those boxes of its group that may hold its nearest city, and how far that is at most."""
     here = {a: F.col(a) for a in AXES}
-    measured = F.transform("boxes", lambda box: F.struct(
-        box["level"].alias("level"), box["cell"].alias("cell"),
-        *[d.alias(name) for name, d in zip(("near", "far"), _distances(here, here, box))]))
-    return points.join(found, ["group_level", "group_cell"]).select("lat", "lon", measured.alias("boxes")).withColumn(
-        "closest", F.array_min(F.col("boxes.far"))).select("lat", "lon", F.explode(F.filter(
-            "boxes", lambda box: box["near"] <= F.col("closest") + SLACK)).alias("box")).select(
-        "lat", "lon", "box.level", "box.cell")
+    to_named = F.transform("boxes", lambda box: sum((box[f"one_{a}"] - here[a]) * (box[f"one_{a}"] - here[a]) for a in AXES))
+    closest = F.sqrt(F.array_min(to_named)) + SLACK
+    near, _ = _distances(here, here)
+    return points.join(found, ["group_level", "group_cell"]).withColumn("closest", closest).select(
+        "lat", "lon", *AXES, "closest", F.inline("boxes")).where(near <= F.col("closest")).select(
+        "lat", "lon", "level", "cell",
+        (2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.col("closest") / 2))).alias("most_km"))
+
+
+def _candidates(close: DataFrame, placed: DataFrame) -> DataFrame:
+    """Per point the cities that may be its nearest.
+
+    Most cities of a box are too far. They go here, before all candidates are sorted by point.
+    """
+    members = placed.select("level", "cell", F.col("lat").alias("city_lat"), F.col("lon").alias("city_lon"), "reading")
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("city_lat"), F.col("city_lon"))
+    return close.join(members, ["level", "cell"]).where(distance <= F.col("most_km")).select(
+        "lat", "lon", distance.alias("distance_km"), "reading")
 
 
 def nearest_conditions(places: DataFrame, latest: DataFrame) -> DataFrame:
@@ -137,10 +148,7 @@ def nearest_conditions(places: DataFrame, latest: DataFrame) -> DataFrame:
     groups = grouped.groupBy("group_level", "group_cell").agg(
         *[f(a).alias(f"{side}_{a}_own") for side, f in (("low", F.min), ("high", F.max)) for a in AXES])
     close = _choose(grouped, _descend(groups, boxes))
-    members = placed.select("level", "cell", F.col("lat").alias("city_lat"), F.col("lon").alias("city_lon"), "reading")
-    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("city_lat"), F.col("city_lon"))
-    best = close.join(members, ["level", "cell"]).groupBy("lat", "lon").agg(
-        F.min(F.struct(distance.alias("distance_km"), "reading")).alias("best"))
+    best = _candidates(close, placed).groupBy("lat", "lon").agg(F.min(F.struct("distance_km", "reading")).alias("best"))
     return located.join(best, ["lat", "lon"], "left").select(
         "place_id", "best.reading.city", "best.distance_km", "best.reading.weather_timestamp",
         "best.reading.temperature_celsius")

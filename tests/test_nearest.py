@@ -4,7 +4,10 @@ import datetime as dt
 import math
 import random
 
-from obslayers.operators.nearest import _grouped, _with_vector, nearest_conditions
+from pyspark.sql import functions as F
+
+from obslayers.operators.nearest import (_boxes, _candidates, _cell, _choose, _grouped, _with_vector,
+                                         nearest_conditions)
 
 NOW = dt.datetime(2026, 7, 1, 10)
 CITY = "city string, latitude float, longitude float, weather_timestamp timestamp_ntz, temperature_celsius float"
@@ -58,3 +61,27 @@ def test_places_close_together_are_one_group(spark):
     points = _with_vector(spark.range(200).selectExpr("10 + id / 10000 AS lat", "20 + id / 10000 AS lon"))
     boxes = spark.createDataFrame([(1, 0, True)], "level int, cell long, last boolean")
     assert _grouped(points, boxes).select("group_level", "group_cell").distinct().count() == 1
+
+
+def test_cities_farther_than_a_known_one_are_not_compared(spark):
+    """All cities are in one box; at the city that the box names, no other can be the nearest."""
+    cities = _with_vector(spark.range(30).selectExpr("10 + id / 10D AS lat", "20D AS lon", "id AS reading"))
+    placed = cities.withColumn("level", F.lit(1)).withColumns({"cell": _cell(F.lit(1)), "parent": F.lit(0)})
+    boxes = _boxes(placed)
+    found = boxes.select(F.lit(1).alias("group_level"), F.col("cell").alias("group_cell"), F.array(F.struct(
+        "level", "cell", *[f"{side}_{a}" for side in ("low", "high", "one") for a in "xyz"])).alias("boxes"))
+    places = cities.drop("reading").withColumns({"group_level": F.lit(1), "group_cell": _cell(F.lit(1))})
+    compared = {r["lat"]: r for r in _candidates(_choose(places, found), placed).groupBy("lat").agg(
+        F.count("*").alias("n"), F.min("distance_km").alias("least")).collect()}
+    assert boxes.count() == 1 and len(compared) == 30
+    assert min(r["n"] for r in compared.values()) == 1
+    assert all(r["least"] == 0 for r in compared.values())
+
+
+def test_missing_and_repeated_places_and_cities(spark):
+    cities = [("a", 51.0, 0.5), ("a", 51.0, 0.5), (None, 52.0, 0.5), ("b", None, None)]
+    latest = spark.createDataFrame([(*c, NOW, 1.5) for c in cities], CITY)
+    places = spark.createDataFrame([(1, 51.0, 0.5), (1, 51.0, 0.5), (None, 52.0, 0.5), (2, None, 0.0)],
+                                   "place_id long, latitude double, longitude double")
+    found = [(r["place_id"], r["city"], r["distance_km"]) for r in nearest_conditions(places, latest).collect()]
+    assert sorted(found, key=str) == sorted([(1, "a", 0.0), (1, "a", 0.0), (None, None, 0.0), (2, None, None)], key=str)
