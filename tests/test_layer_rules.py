@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -97,6 +98,24 @@ def test_a_real_measure_wins_over_nan_and_nan_over_null(spark):
     assert kept["a"] == 5.0 and kept["b"] != kept["b"]
 
 
+def test_a_survivor_keeps_its_values(spark):
+    nan, inf = float("nan"), float("inf")
+    at, day = dt.datetime(2026, 7, 1, 9, 0, 0, 5), dt.datetime(2026, 7, 1)
+    rows = spark.createDataFrame([
+        ("a", "x", None, 1.5, nan, None, day, inf, 71, nan, 0.0, 2.5, day, at, "f"),
+        ("b", None, "", None, 2.5, 0.0, day, -3.5, None, None, nan, -inf, None, None, None),
+        ("", "x", "y", 1.0, 1.0, 1.0, day, 0.0, 0, 1.0, 1.0, nan, day, at, "")], SILVER_DDL)
+    kept = dedupe_observations(rows.unionByName(rows))
+    assert kept.schema.simpleString() == rows.schema.simpleString()
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_rows_compared_for_silver_hold_no_value_twice(spark):
+    plan = dedupe_observations(_silver(spark, []).repartition(1).where("city > ''"))._jdf.queryExecution().analyzed().toString()
+    compared = next(line for line in plan.splitlines() if "max(struct(" in line)
+    assert len(re.findall(r"source_file#\d+", compared)) == 1
+
+
 def test_an_empty_city_is_stored_and_read_back(spark):
     table = SnapshotTable(spark, fresh_folder(spark, "keys"), SILVER_DDL, ["city"])
     table.publish(_silver(spark, [("", 1, 1.0), ("\x01x", 1, 1.0), ("Oslo", 1, 1.0), (None, 1, 1.0)]))
