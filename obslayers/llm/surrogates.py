op10 shuffles only documents that may hold personal data

Symptom: op10 shuffles every whole document to join it with its replacements.
Evidence: The join by document takes all texts, though most have nothing to replace: 3,619 of 51,282 documents do.
Fix: A cheap check for marks that all personal data needs lets other documents pass without search or join.
Effect: at 0.6 GB of input CPU 1073 -> 869 s, shuffle 0.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8412 -> 6654 s, shuffle 7.19 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.13 GB, longest task 164 -> 102 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 436 -> 461 s, shuffle 0.21 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -88,6 +88,19 @@ NAMES = {
 }
 
 
+def may_match(text: Column) -> Column:
+    """Whether a text has what every match of ``ENTITY`` needs; far cheaper than to look for matches.
+
+    Network addresses have three numbers with points between them; all other numbers have seven
+    digits or more with at most three characters between two of them.
+    """
+    marks = ["@", "AKIA", "ASIA", *FEMALE_TITLES.split("|"), *MALE_TITLES.split("|")]
+    secrets = ["password", "passwd", "pwd", "secret", "token", "apikey", "api_key"]
+    return reduce(Column.__or__, [text.contains(mark) for mark in marks]
+                  + [text.rlike(r"\d(?:\D{0,3}\d){6}|\d\.\d{1,3}\.\d")]
+                  + [F.lower(text).contains(word) for word in secrets])
+
+
 def _drawn(seed: Column, index) -> Column:
     """Number from 0 to 65535 at a position of the value's own hexadecimal stream."""
     start = (F.lit(index) if isinstance(index, int) else index) % 31 * 4 + 1
@@ -264,7 +277,11 @@ def replace_personal_data(df: DataFrame, key: str, doc: str = "doc_id", text: st
                      F.xxhash64(F.col(doc), body(F.col(text))).alias("tag"))
     whole = F.col("row").getField(text)
     matches = F.regexp_extract_all(whole, F.lit(f"({ENTITY})"), F.lit(1))
-    found = settle(rows.select("tag", F.array_distinct(F.flatten(F.transform(matches, entity_keys))).alias("values"))
+    # Most texts have no personal data, and are neither searched nor shuffled. The condition stands
+    # around the search, since Spark may otherwise search first and filter then.
+    may = may_match(body(whole))
+    keys = F.array_distinct(F.flatten(F.transform(F.when(may, matches), entity_keys)))
+    found = settle(rows.select("tag", keys.alias("values"))
                    .where(F.size("values") > 0).distinct().select("tag", F.explode("values").alias("value")))
     table = surrogate_table(found.select("value"), key)
     replacements = (found.join(table, "value").groupBy("tag")
@@ -290,5 +307,7 @@ def replace_personal_data(df: DataFrame, key: str, doc: str = "doc_id", text: st
     changed = new.isNotNull()
     columns = [F.when(changed, F.array_join(pieces, "")).otherwise(whole).alias(c)
                if c == text else F.col("row").getField(c).alias(c) for c in df.columns if c != "n_entities"]
-    return rows.join(replacements, "tag", "left").select(
-        *columns, F.when(changed, F.size(matches) + repeats).otherwise(0).alias("n_entities"))
+    unchanged = rows.where(~may).select(
+        *[F.col("row").getField(c).alias(c) for c in df.columns if c != "n_entities"], F.lit(0).alias("n_entities"))
+    return rows.where(may).join(replacements, "tag", "left").select(
+        *columns, F.when(changed, F.size(matches) + repeats).otherwise(0).alias("n_entities")).union(unchanged)
